@@ -29,9 +29,10 @@ def bucket_bounds(tree) -> DataFrame:
     """One row per bucket: ids, values, width, chord, rows, depth and bucket id.
 
     ``(dataset, bucket_id, min_id, max_id, points, min_value, max_value,
-    width, gradient, intercept, n, depth)``.  ``bucket_id`` numbers a
-    dataset's buckets 1..B by ascending ``min_id``; ``n`` counts the rows whose
-    value lies in the closed range, so a shared boundary counts twice.
+    width, gradient, intercept, n, min_cnt, max_cnt, depth)``.  ``bucket_id``
+    numbers a dataset's buckets 1..B by ascending ``min_id``; ``n`` counts the
+    rows whose value lies in the closed range, so a shared boundary counts
+    twice; ``min_cnt`` and ``max_cnt`` count the rows equal to each bound.
     """
     leaves = tree.leaves()
     g = chord_gradient(F.col("lo"), F.col("hi"), F.col("lo_value"), F.col("hi_value"))
@@ -45,6 +46,8 @@ def bucket_bounds(tree) -> DataFrame:
         (F.col("hi_value") - F.col("lo_value")).alias("width"),
         g.alias("gradient"),
         "n",
+        F.col("lo_cnt").alias("min_cnt"),
+        F.col("hi_cnt").alias("max_cnt"),
         "depth",
     ).withColumn("intercept", chord_intercept(F.col("min_id"), F.col("min_value"), F.col("gradient")))
     numbered = b.withColumn(
@@ -62,6 +65,8 @@ def bucket_bounds(tree) -> DataFrame:
         "gradient",
         "intercept",
         "n",
+        "min_cnt",
+        "max_cnt",
         "depth",
     )
 

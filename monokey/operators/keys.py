@@ -40,6 +40,8 @@ KEY_COLS = [
     "k",
     "z",
     "n",
+    "min_cnt",
+    "max_cnt",
     "depth",
     "min_encrypted_value",
     "max_encrypted_value",
@@ -148,6 +150,8 @@ def decrypt(df: DataFrame, key: DataFrame, cipher_col: str = "encrypted_value",
     outside = (c < F.col("_k_min_encrypted_value")) | (c > F.col("_k_max_encrypted_value"))
     dec = interpolate(c, F.col("_k_min_encrypted_value"), F.col("_k_max_encrypted_value"), F.col("_k_min_value"),
                       F.col("_k_max_value"))
+    # Rounding may step one unit past the bucket; the plaintext lies inside it.
+    dec = F.least(F.greatest(dec, F.col("_k_min_value")), F.col("_k_max_value"))
     out = j.withColumn(out_col, F.when(~outside, dec))
     drop = [f"_k_{c}" for c in cols]
     if bucket_col == "_dbucket":

@@ -345,3 +345,44 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, dataset: str = DATASET
         out = out.unionByName(p)
     return out
 
+
+
+# DuckDB statement for the kept-value rule applied to a column named value.
+KEPT_VALUE_SQL = (
+    "CASE WHEN regexp_full_match(trim(value, ' ' || chr(9) || chr(13) || chr(10)), "
+    "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "AND isfinite(TRY_CAST(trim(value, ' ' || chr(9) || chr(13) || chr(10)) AS DOUBLE)) "
+    "THEN TRY_CAST(trim(value, ' ' || chr(9) || chr(13) || chr(10)) AS DOUBLE) + 0.0 END"
+)
+
+# Raw rows of the default dataset, as delivered.
+READ_VALUES_SQL = (
+    "SELECT record_id, loaded_at, value FROM measurements WHERE dataset = 'billing.invoice_total'"
+)
+
+# Kept values of the default dataset, repeats kept.
+CLEAN_VALUES_SQL = (
+    f"SELECT record_id, v AS value FROM (SELECT record_id, {KEPT_VALUE_SQL} AS v FROM measurements "
+    "WHERE dataset = 'billing.invoice_total') WHERE v IS NOT NULL"
+)
+
+# Dense 0-based ranks of the distinct kept values, with row counts.
+RANK_VALUES_SQL = (
+    "SELECT row_number() OVER (ORDER BY v) - 1 AS id, v AS value, count(*) AS cnt FROM "
+    f"(SELECT {KEPT_VALUE_SQL} AS v FROM measurements WHERE dataset = 'billing.invoice_total') "
+    "WHERE v IS NOT NULL GROUP BY v"
+)
+
+# Smallest kept value and kept row count.
+DOMAIN_MIN_SQL = (
+    f"SELECT min(v) AS min_plaintext, count(v) AS rows FROM (SELECT {KEPT_VALUE_SQL} AS v FROM measurements "
+    "WHERE dataset = 'billing.invoice_total')"
+)
+
+# Root chord of the ranked values with each point's prediction and residual.
+FIT_CHORDS_SQL = (
+    "WITH p AS (" + RANK_VALUES_SQL + "), "
+    "e AS (SELECT (max(value) - min(value)) / CAST(max(id) - min(id) AS DOUBLE) AS g, min(value) AS v0 FROM p) "
+    "SELECT id, value, g AS gradient, v0 - g * 0.0 AS intercept, g * CAST(id AS DOUBLE) + (v0 - g * 0.0) AS prediction, "
+    "abs(g * CAST(id AS DOUBLE) + (v0 - g * 0.0) - value) AS difference FROM p, e"
+)
