@@ -295,7 +295,7 @@ def resume_key_build(spark: SparkSession, tables_dir: str, dataset: str = DATASE
     state = FolderStore(spark, state_dir or work_dir(spark, "key-state"))
     first = build_keys(rows, threshold, state, max_new_levels=stop_after_levels, local_limit=local_limit)
     kb = first if first.key is not None else build_keys(rows, threshold, state, local_limit=local_limit)
-    write_key_file(kb.key, f"{state.folder}/key")
+    write_key_file(kb.key, f"{state.folder}/key-file")
     return kb.key.select("bucket_id", "min_id", "max_id", "min_value", "max_value", "n", "min_encrypted_value",
                          "max_encrypted_value")
 

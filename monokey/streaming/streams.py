@@ -19,10 +19,23 @@ from monokey.plans.keyjobs import count_in_buckets
 
 
 def feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream a folder of Parquet feed files in arrival order, a few files per batch."""
+    """Stream a folder of Parquet feed files in arrival order, a few files per batch.
+
+    Files may sit in partition folders (``arrival=<label>``); the schema then
+    includes the partition column.
+    """
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def event_time(col: str) -> F.Column:
+    """A wall-clock timestamp column as the ``timestamp`` type watermarks need.
+
+    Feed times carry no zone; the cast reads them in the session time zone,
+    and results are cast back the same way, so a UTC session keeps them as is.
+    """
+    return F.col(col).cast("timestamp")
+
+
 def kept_stream(stream: DataFrame, dataset: str, keep=("record_id", "loaded_at")) -> DataFrame:
     """Rows of one dataset whose value can enter a key, as doubles."""
     s = stream.filter(F.col("dataset") == F.lit(dataset))
@@ -65,8 +78,8 @@ def dedupe_encrypt_stream(stream: DataFrame, key: DataFrame, dataset: str, sink:
     The load time is part of the duplicate key and carries a watermark, so
     the dedupe state only holds the last ``delay`` of load time.
     """
-    rows = kept_stream(stream, dataset)
-    unique = rows.withWatermark("loaded_at", delay).dropDuplicates(["record_id", "loaded_at"])
+    rows = kept_stream(stream, dataset).withColumn("_lt", event_time("loaded_at"))
+    unique = rows.withWatermark("_lt", delay).dropDuplicates(["record_id", "_lt"])
     enc = encrypt(unique, key, flag_out_of_range=True).select("record_id", "loaded_at", "encrypted_value",
                                                               "out_of_range")
     run_available(enc.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink))
@@ -116,9 +129,10 @@ def hourly_max_stream(stream: DataFrame, key: DataFrame, dataset: str, sink: str
     """
     rows = kept_stream(stream, dataset, ("record_id", "observed_at"))
     enc = encrypt(rows, key, flag_out_of_range=True).filter(~F.col("out_of_range"))
-    agg = enc.withWatermark("observed_at", lateness).groupBy(F.window("observed_at", "1 hour")).agg(
+    enc = enc.withColumn("_ot", event_time("observed_at"))
+    agg = enc.withWatermark("_ot", lateness).groupBy(F.window("_ot", "1 hour")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("encrypted_value").alias("max_encrypted"))
-    out = agg.select(F.col("window.start").alias("window_start"), "rows", "max_encrypted")
+    out = agg.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "rows", "max_encrypted")
     w = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     run_available(w.foreachBatch(_epoch_writer(sink)))
 
