@@ -21,8 +21,14 @@ from monokey.functions.keymath import (
     usable_k,
 )
 
-BY_BUCKET = Window.partitionBy("dataset").orderBy("bucket_id")
-WHOLE_DATASET = Window.partitionBy("dataset")
+def by_bucket():
+    """Window over a dataset's buckets in bucket order."""
+    return Window.partitionBy("dataset").orderBy("bucket_id")
+
+
+def whole_dataset():
+    """Window over all buckets of a dataset."""
+    return Window.partitionBy("dataset")
 
 
 def bucket_bounds(tree) -> DataFrame:
@@ -82,7 +88,7 @@ def bucket_scales(buckets: DataFrame) -> DataFrame:
     s = s.withColumn("zmin", min_scale_factor(F.col("q"), F.col("width")))
     s = s.withColumn("d", quadratic_span(F.col("q"), F.col("width")))
     s = s.withColumn("minimum_width", F.col("zmin") * F.col("d"))
-    s = s.withColumn("k", F.max("minimum_width").over(WHOLE_DATASET))
+    s = s.withColumn("k", F.max("minimum_width").over(whole_dataset()))
     return s.withColumn("z", scale_factor(F.col("k"), F.col("n"), F.col("q"), F.col("width"), F.col("zmin")))
 
 
@@ -92,7 +98,7 @@ def anchor_columns(scaled: DataFrame) -> DataFrame:
     The minimum is the lower bound of bucket 1, so that bucket's ``q`` and
     ``z`` give ``flat_min_value = z*(q*pmin*pmin + pmin)``.
     """
-    first = F.min_by(F.struct("min_value", "q", "z"), F.col("bucket_id")).over(WHOLE_DATASET)
+    first = F.min_by(F.struct("min_value", "q", "z"), F.col("bucket_id")).over(whole_dataset())
     s = scaled.withColumn("_first", first)
     s = s.withColumn("min_plaintext", F.col("_first.min_value"))
     s = s.withColumn("flat_min_value", predict(F.col("min_plaintext"), F.col("_first.q"), F.col("_first.z")))
@@ -108,11 +114,11 @@ def ordered_bounds(scaled: DataFrame) -> DataFrame:
     """
     s = scaled.withColumn("_span", usable_k(F.col("k")) * F.col("n").cast("double"))
     term = F.when(F.col("bucket_id") == 1, F.col("min_plaintext") + F.col("_span")).otherwise(F.col("_span"))
-    running = BY_BUCKET.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = by_bucket().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     s = s.withColumn("max_encrypted_value", F.sum(term).over(running))
     s = s.withColumn(
         "min_encrypted_value",
-        F.coalesce(F.lag("max_encrypted_value").over(BY_BUCKET), F.col("min_plaintext")),
+        F.coalesce(F.lag("max_encrypted_value").over(by_bucket()), F.col("min_plaintext")),
     )
     return s.drop("_span")
 

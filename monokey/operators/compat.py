@@ -27,7 +27,9 @@ from monokey.operators.locate import attach, locate
 # Above this many buckets a compat key is not built: its lists grow as B^2.
 MAX_COMPAT_BUCKETS = 5_000
 
-PREFIX = Window.partitionBy("dataset").orderBy("bucket_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def prefix_window():
+    """Buckets 1..i of a dataset, for the row of bucket i."""
+    return Window.partitionBy("dataset").orderBy("bucket_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 class CompatKeyError(ValueError):
@@ -36,7 +38,7 @@ class CompatKeyError(ValueError):
 
 def prefix_widths(scaled: DataFrame) -> DataFrame:
     """Add ``list_width``: the widths of buckets 1..i, in order, to bucket i."""
-    return scaled.withColumn("list_width", F.collect_list("width").over(PREFIX))
+    return scaled.withColumn("list_width", F.collect_list("width").over(prefix_window()))
 
 
 def first_containing(df: DataFrame, value_col: str, buckets: DataFrame, out_col: str) -> DataFrame:
@@ -107,8 +109,8 @@ def flatten_bounds(lists: DataFrame, buckets: DataFrame) -> DataFrame:
 def compat_lists(scaled: DataFrame) -> DataFrame:
     """Buckets with their prefix widths, lookups and the prefix lists of q and z."""
     looked = lookup_by_width(prefix_widths(scaled))
-    return looked.withColumn("list_q", F.collect_list(F.coalesce("lookup_q", F.lit(float("nan")))).over(PREFIX)) \
-        .withColumn("list_z", F.collect_list(F.coalesce("lookup_z", F.lit(float("nan")))).over(PREFIX))
+    return looked.withColumn("list_q", F.collect_list(F.coalesce("lookup_q", F.lit(float("nan")))).over(prefix_window())) \
+        .withColumn("list_z", F.collect_list(F.coalesce("lookup_z", F.lit(float("nan")))).over(prefix_window()))
 
 
 def compat_problems(lists: DataFrame) -> DataFrame:
