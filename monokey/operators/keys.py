@@ -106,8 +106,9 @@ def build_keys(values: DataFrame, threshold: int, store=None, max_new_levels: in
 def build_key(values: DataFrame, threshold: int, store=None, **kw) -> KeyBuild:
     """Build the ordered key of one dataset, failing clearly when it cannot be keyed."""
     kb = build_keys(values, threshold, store, **kw)
-    bad = kb.unkeyable().select("dataset", "points").collect()
-    if bad or kb.summary.count() == 0:
+    summary = kb.summary.select("dataset", "points").collect()
+    bad = [r for r in summary if r["points"] < 2]
+    if bad or not summary:
         names = ", ".join(f"{r['dataset']} ({r['points']} distinct)" for r in bad) or "no values"
         raise TooFewValues(f"a key needs at least two distinct values: {names}")
     return kb

@@ -30,6 +30,23 @@ DATASETS_PER_STAGE = 64
 
 _INF = float("inf")
 
+# Row counts of small key tables, remembered per DataFrame so that repeated
+# lookups against the same key do not each run a counting job.  The
+# DataFrame is held with its count so its id is not reused.
+_COUNTS: dict[int, tuple[DataFrame, int]] = {}
+
+
+def key_rows(df: DataFrame) -> int:
+    """Row count of a (small) key table, computed once per DataFrame."""
+    hit = _COUNTS.get(id(df))
+    if hit is not None and hit[0] is df:
+        return hit[1]
+    n = df.count()
+    if len(_COUNTS) > 256:
+        _COUNTS.clear()
+    _COUNTS[id(df)] = (df, n)
+    return n
+
 
 def _bound_lists(bounds: DataFrame, bound_col: str, stride: int) -> dict[str, list[float]]:
     """Every ``stride``-th lower bound of every dataset, collected for Bucketizer."""
@@ -72,7 +89,7 @@ def locate(df: DataFrame, value_col: str, bounds: DataFrame, bound_col: str, out
     bucket_id`` and the lower bound ``bound_col`` of every bucket.  Rows with a
     null value, or of a dataset without buckets, get null.
     """
-    total = bounds.count()
+    total = key_rows(bounds)
     stride = max(1, math.ceil(total / max_splits))
     splits = _bound_lists(bounds, bound_col, stride)
     located = _bucketize(df, value_col, splits, "_lidx")
@@ -107,6 +124,6 @@ def attach(df: DataFrame, key: DataFrame, cols: list[str], on: str = "bucket_id"
     size is then bounded); otherwise Spark shuffles both sides.
     """
     side = key.select("dataset", F.col("bucket_id").alias(on), *cols)
-    if key.count() <= max_rows:
+    if key_rows(key) <= max_rows:
         side = F.broadcast(side)
     return df.join(side, ["dataset", on], "left")
