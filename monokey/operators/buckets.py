@@ -84,10 +84,15 @@ def bucket_scales(buckets: DataFrame) -> DataFrame:
     zmin*d``, ``k`` = the largest non-null minimum width of the dataset, and
     ``z`` from K, the bucket's row count and its quadratic.
     """
-    s = buckets.withColumn("q", quadratic_coefficient(F.col("gradient"), F.col("intercept")))
-    s = s.withColumn("zmin", min_scale_factor(F.col("q"), F.col("width")))
-    s = s.withColumn("d", quadratic_span(F.col("q"), F.col("width")))
-    s = s.withColumn("minimum_width", F.col("zmin") * F.col("d"))
+    q = quadratic_coefficient(F.col("gradient"), F.col("intercept"))
+    zmin = min_scale_factor(q, F.col("width"))
+    s = buckets.select(
+        "*",
+        q.alias("q"),
+        zmin.alias("zmin"),
+        quadratic_span(q, F.col("width")).alias("d"),
+        (zmin * quadratic_span(q, F.col("width"))).alias("minimum_width"),
+    )
     s = s.withColumn("k", F.max("minimum_width").over(whole_dataset()))
     return s.withColumn("z", scale_factor(F.col("k"), F.col("n"), F.col("q"), F.col("width"), F.col("zmin")))
 
@@ -100,9 +105,11 @@ def anchor_columns(scaled: DataFrame) -> DataFrame:
     """
     first = F.min_by(F.struct("min_value", "q", "z"), F.col("bucket_id")).over(whole_dataset())
     s = scaled.withColumn("_first", first)
-    s = s.withColumn("min_plaintext", F.col("_first.min_value"))
-    s = s.withColumn("flat_min_value", predict(F.col("min_plaintext"), F.col("_first.q"), F.col("_first.z")))
-    return s.drop("_first")
+    return s.select(
+        *[c for c in scaled.columns],
+        F.col("_first.min_value").alias("min_plaintext"),
+        predict(F.col("_first.min_value"), F.col("_first.q"), F.col("_first.z")).alias("flat_min_value"),
+    )
 
 
 def ordered_bounds(scaled: DataFrame) -> DataFrame:
@@ -125,5 +132,8 @@ def ordered_bounds(scaled: DataFrame) -> DataFrame:
 
 def predicted_bounds(key: DataFrame) -> DataFrame:
     """Add ``min_predict`` and ``max_predict``: each bound through its bucket's quadratic."""
-    k = key.withColumn("min_predict", predict(F.col("min_value"), F.col("q"), F.col("z")))
-    return k.withColumn("max_predict", predict(F.col("max_value"), F.col("q"), F.col("z")))
+    return key.select(
+        "*",
+        predict(F.col("min_value"), F.col("q"), F.col("z")).alias("min_predict"),
+        predict(F.col("max_value"), F.col("q"), F.col("z")).alias("max_predict"),
+    )

@@ -80,7 +80,7 @@ def scaled_buckets(tree: SplitTree) -> DataFrame:
 
 
 def build_keys(values: DataFrame, threshold: int, store=None, max_new_levels: int | None = None,
-               rows_per_block: int = 2_000_000, local_limit: int = LOCAL_LIMIT) -> KeyBuild:
+               blocks: int | None = None, local_limit: int = LOCAL_LIMIT) -> KeyBuild:
     """Build an ordered key for every dataset of ``values`` (``dataset, value``).
 
     ``values`` must hold kept values only.  Datasets with fewer than two
@@ -93,7 +93,7 @@ def build_keys(values: DataFrame, threshold: int, store=None, max_new_levels: in
     if store.has("points"):
         points = store.load("points")
     else:
-        points = rank_values(values, store, rows_per_block)
+        points = rank_values(values, store, blocks)
     summary = store.save("summary", dataset_summary(points))
     tree = grow_split_tree(points, summary, threshold, store, max_new_levels, local_limit)
     key = None

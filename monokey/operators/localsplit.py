@@ -69,6 +69,36 @@ def finish_subtree(seg: dict, ids: np.ndarray, vals: np.ndarray, cnts: np.ndarra
     return rows
 
 
+def root_finisher(threshold: int):
+    """A grouped-map function: all points of one dataset in, its whole tree out.
+
+    Used when a dataset's root segment is small enough for one task; the
+    root's own row is emitted too.
+    """
+    cols = [c.split(" ")[0] for c in SEGMENT_SCHEMA.split(", ")]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("id")
+        ids = pdf["id"].to_numpy(np.int64)
+        vals = pdf["value"].to_numpy(np.float64)
+        cnts = pdf["cnt"].to_numpy(np.int64)
+        ds = pdf["dataset"].iloc[0]
+        base = (ds, int(ids[0]), int(ids[-1]), float(vals[0]), float(vals[-1]), int(cnts[0]), int(cnts[-1]), 0)
+        if len(ids) <= threshold:
+            rows = [(*base, True, int(cnts.sum()), None, None, None, None)]
+        else:
+            p, d = _pivot(ids, vals, 0, len(ids) - 1)
+            rows = [(*base, False, None, int(ids[p]), float(vals[p]), int(cnts[p]), d)]
+            rows += finish_subtree({"dataset": ds, "depth": 0}, ids, vals, cnts, threshold)
+        out = pd.DataFrame(rows, columns=cols)
+        for c in ("lo", "hi", "lo_cnt", "hi_cnt", "n", "pivot_id", "pivot_cnt"):
+            out[c] = out[c].astype("Int64")
+        out["depth"] = out["depth"].astype("int32")
+        return out
+
+    return run
+
+
 def finisher(threshold: int):
     """A grouped-map function: one split segment's points in, its subtree out.
 

@@ -51,10 +51,10 @@ def key_rows(df: DataFrame) -> int:
 def _bound_lists(bounds: DataFrame, bound_col: str, stride: int) -> dict[str, list[float]]:
     """Every ``stride``-th lower bound of every dataset, collected for Bucketizer."""
     picked = bounds.filter(((F.col("bucket_id") - 1) % stride) == 0).select("dataset", "bucket_id", bound_col)
-    grouped = picked.groupBy("dataset").agg(F.sort_array(F.collect_list(F.struct("bucket_id", bound_col))).alias("b"))
+    rows = sorted((r[0], r[1], float(r[2])) for r in picked.collect())
     out: dict[str, list[float]] = {}
-    for row in grouped.collect():
-        out[row["dataset"]] = [float(r[bound_col]) for r in row["b"]]
+    for name, _, b in rows:
+        out.setdefault(name, []).append(b)
     return out
 
 

@@ -6,8 +6,6 @@ columns are built in one job; a single column is simply one dataset.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,20 +46,22 @@ def distinct_points(values: DataFrame) -> DataFrame:
     return values.groupBy("dataset", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def rank_values(values: DataFrame, store, rows_per_block: int = 2_000_000) -> DataFrame:
+def rank_values(values: DataFrame, store, blocks: int | None = None) -> DataFrame:
     """Dense 0-based ascending rank of every distinct value, per dataset.
 
     Returns ``(dataset, id, value, cnt)``.  Ranks are exact without a global
     window: the distinct values are range-partitioned on ``(dataset, value)``
-    into blocks of bounded size, sorted within each block, numbered by their
-    position in it, and shifted by the sizes of the dataset's earlier blocks
-    (a table with one row per block, broadcast).  The result is saved through
-    ``store`` so later passes read it instead of recomputing it.
+    into ``blocks`` ranges (default: the session's shuffle partitions), sorted
+    within each block (an external sort, so block size is not bounded by
+    memory), numbered by position, and shifted by the sizes of the dataset's
+    earlier blocks (a table with one row per block, broadcast).  The result
+    is saved through ``store`` so later passes read it instead of
+    recomputing it.
     """
+    spark = values.sparkSession
+    blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pts = distinct_points(values).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        total = pts.count()
-        blocks = max(1, math.ceil(total / rows_per_block))
         placed = (
             pts.repartitionByRange(blocks, "dataset", "value")
             .sortWithinPartitions("dataset", "value")

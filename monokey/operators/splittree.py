@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monokey.functions.keymath import chord_gradient, chord_intercept, chord_residual
-from monokey.operators.localsplit import SEGMENT_SCHEMA, finisher
+from monokey.operators.localsplit import SEGMENT_SCHEMA, finisher, root_finisher
 
 # Above this many open segments the pivot table is joined without a
 # broadcast hint and Spark (with adaptive execution) picks the strategy.
@@ -198,22 +198,36 @@ def grow_split_tree(points: DataFrame, summary: DataFrame, threshold: int, store
     segments remain to be split).
     """
     threshold = check_threshold(threshold)
+    size = F.col("hi") - F.col("lo") + F.lit(1)
+    roots = root_segments(summary)
+    counts = {r["big"]: r["c"] for r in roots.groupBy((size > F.lit(local_limit)).alias("big")).agg(
+        F.count(F.lit(1)).alias("c")).collect()}
+    history = []
+    if counts.get(False, 0):
+        if store.has("local-roots"):
+            history.append(store.load("local-roots"))
+        else:
+            small = roots.filter(size <= F.lit(local_limit)).select("dataset")
+            mine = points.join(F.broadcast(small), "dataset", "left_semi")
+            history.append(store.save("local-roots", mine.groupBy("dataset").applyInPandas(
+                root_finisher(threshold), SEGMENT_SCHEMA)))
+    if not counts.get(True, 0):
+        return SplitTree(segments=_union(history, points), levels=1, complete=True)
     level = 0
     while store.has(f"segments-{level + 1}"):
         level += 1
     if store.has("segments-0"):
         tagged = store.load(f"tagged-{level}")
         segs = store.load(f"segments-{level}")
-        history = [store.load(f"segments-{k}") for k in range(level)] + [segs]
+        history += [store.load(f"segments-{k}") for k in range(level)] + [segs]
         history += [store.load(f"local-{k}") for k in range(level) if store.has(f"local-{k}")]
     else:
-        roots = root_segments(summary)
-        tagged = store.save("tagged-0", tag_roots(points, roots))
-        segs = store.save("segments-0", finish_level(roots, tagged, threshold))
-        history = [segs]
+        big_roots = roots.filter(size > F.lit(local_limit))
+        tagged = store.save("tagged-0", tag_roots(points, big_roots))
+        segs = store.save("segments-0", finish_level(big_roots, tagged, threshold))
+        history.append(segs)
     new_levels = 0
     complete = True
-    size = F.col("hi") - F.col("lo") + F.lit(1)
     while True:
         split = _open(segs)
         sizes = {r["big"]: r["c"] for r in split.groupBy((size > F.lit(local_limit)).alias("big")).agg(
@@ -239,7 +253,13 @@ def grow_split_tree(points: DataFrame, summary: DataFrame, threshold: int, store
         history.append(segs)
         level += 1
         new_levels += 1
-    tree = history[0]
-    for h in history[1:]:
+    return SplitTree(segments=_union(history, points), levels=level + 1, complete=complete)
+
+
+def _union(parts: list[DataFrame], points: DataFrame) -> DataFrame:
+    if not parts:
+        return points.sparkSession.createDataFrame([], SEGMENT_SCHEMA)
+    tree = parts[0]
+    for h in parts[1:]:
         tree = tree.unionByName(h)
-    return SplitTree(segments=tree, levels=level + 1, complete=complete)
+    return tree
