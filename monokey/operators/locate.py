@@ -59,26 +59,25 @@ def _bound_lists(bounds: DataFrame, bound_col: str, stride: int) -> dict[str, li
 
 
 def _bucketize(df: DataFrame, value_col: str, splits: dict[str, list[float]], out_col: str) -> DataFrame:
-    """Index of the last split not above the value, per dataset (0 below the first)."""
+    """Index of the last split not above the value, per dataset (0 below the first).
+
+    One input column per dataset holds the value on that dataset's rows only;
+    all helper columns are added in one projection to keep plans shallow.
+    """
     names = sorted(splits)
-    result = df
-    pieces = []
-    for start in range(0, len(names), DATASETS_PER_STAGE):
-        chunk = names[start : start + DATASETS_PER_STAGE]
-        ins, outs, arrays = [], [], []
-        for j, name in enumerate(chunk):
-            i_col, o_col = f"_lx{start + j}", f"_lb{start + j}"
-            result = result.withColumn(i_col, F.when(F.col("dataset") == F.lit(name), F.col(value_col)))
-            ins.append(i_col)
-            outs.append(o_col)
-            arrays.append([-_INF, *splits[name], _INF])
-        result = Bucketizer(splitsArray=arrays, inputCols=ins, outputCols=outs, handleInvalid="keep").transform(result)
-        result = result.drop(*ins)
-        pieces.extend(outs)
-    if not pieces:
+    if not names:
         return df.withColumn(out_col, F.lit(None).cast("int"))
-    idx = F.coalesce(*[F.col(c) for c in pieces]) if len(pieces) > 1 else F.col(pieces[0])
-    return result.withColumn(out_col, idx.cast("int")).drop(*pieces)
+    ins = [f"_lx{i}" for i in range(len(names))]
+    outs = [f"_lb{i}" for i in range(len(names))]
+    x = F.col(value_col)
+    result = df.select("*", *[F.when(F.col("dataset") == F.lit(n), x).alias(c) for n, c in zip(names, ins)])
+    for start in range(0, len(names), DATASETS_PER_STAGE):
+        part = slice(start, start + DATASETS_PER_STAGE)
+        arrays = [[-_INF, *splits[n], _INF] for n in names[part]]
+        result = Bucketizer(splitsArray=arrays, inputCols=ins[part], outputCols=outs[part],
+                            handleInvalid="keep").transform(result)
+    idx = F.coalesce(*[F.col(c) for c in outs]) if len(outs) > 1 else F.col(outs[0])
+    return result.select(*[F.col(c) for c in df.columns], idx.cast("int").alias(out_col))
 
 
 def locate(df: DataFrame, value_col: str, bounds: DataFrame, bound_col: str, out_col: str = "bucket_id",
