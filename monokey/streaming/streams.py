@@ -114,10 +114,11 @@ def bucket_count_stream(stream: DataFrame, key: DataFrame, dataset: str, sink: s
 def bucket_count_result(spark: SparkSession, sink: str, key: DataFrame) -> DataFrame:
     """Final counts: every key bucket (zero when no row arrived) plus the outside-range row."""
     latest = latest_by_epoch(spark, sink, ["dataset", "bucket_id"])
-    per = key.select("dataset", "bucket_id").join(latest, ["dataset", "bucket_id"], "left")
-    outside = latest.filter(F.col("bucket_id").isNull())
-    both = per.unionByName(outside)
-    return both.select(F.col("bucket_id").cast("int"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    slots = key.select("dataset", F.col("bucket_id").cast("int")).unionByName(
+        key.select("dataset", F.lit(None).cast("int").alias("bucket_id")).distinct())
+    both = slots.join(latest, slots["dataset"].eqNullSafe(latest["dataset"])
+                      & slots["bucket_id"].eqNullSafe(latest["bucket_id"]), "left")
+    return both.select(slots["bucket_id"], F.coalesce(latest["n"], F.lit(0)).cast("bigint").alias("n"))
 
 
 def hourly_max_stream(stream: DataFrame, key: DataFrame, dataset: str, sink: str, checkpoint: str,
