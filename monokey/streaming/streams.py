@@ -143,3 +143,91 @@ def hourly_max_result(spark: SparkSession, sink: str, key: DataFrame, dataset: s
     latest = latest_by_epoch(spark, sink, ["window_start"]).withColumn("dataset", F.lit(dataset))
     dec = decrypt(latest, key, "max_encrypted", "max_value")
     return dec.select(F.col("window_start").cast("timestamp_ntz"), "rows", "max_encrypted", "max_value")
+
+
+def rolling_rekey_stream(stream: DataFrame, first_key: DataFrame, dataset: str, threshold: int, state_dir: str,
+                         checkpoint: str, history, max_outside_share: float = 0.001) -> None:
+    """Encrypt a stream with a key that is rebuilt when too many values fall outside it.
+
+    Each micro-batch is encrypted with the current key version.  When the
+    share of its kept rows outside the key's range exceeds
+    ``max_outside_share``, a new key is built over every kept value loaded so
+    far (``history(upto)`` returns those rows as ``dataset, record_id,
+    loaded_at, value``), the
+    stored ciphertexts are moved to it (decrypted and re-encrypted inside the
+    tasks, never written as plaintext), and the batch is encrypted with it.
+    Keys, table versions and a per-batch log live under ``state_dir``; every
+    write of a batch is keyed by its batch id, so a replayed batch rewrites
+    the same folders.
+    """
+    from monokey.operators.keys import build_keys
+    from monokey.operators.store import list_names
+
+    root = state_dir.rstrip("/")
+    spark = stream.sparkSession
+    if not list_names(spark, f"{root}/keys"):
+        first_key.write.mode("overwrite").parquet(f"{root}/keys/v=0")
+
+    def current_version() -> int:
+        names = [n for n in list_names(spark, f"{root}/keys") if n.startswith("v=")]
+        return max(int(n[2:]) for n in names)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        version = current_version()
+        marker = f"{root}/log/batch={batch_id}"
+        done = list_names(spark, marker)
+        if done:
+            return
+        key = spark.read.parquet(f"{root}/keys/v={version}")
+        rows = kept_stream_batch(batch, dataset).cache()
+        enc = encrypt(rows, key, flag_out_of_range=True)
+        stats = enc.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("out_of_range").cast("int")).alias("o")).first()
+        n, outside = stats["n"], stats["o"] or 0
+        rekeyed = bool(n) and outside > max_outside_share * n
+        if rekeyed:
+            upto = rows.agg(F.max("loaded_at")).first()[0]
+            seen = history(upto)
+            new_key = build_keys(seen.select("dataset", "value"), threshold).key
+            new_key.write.mode("overwrite").parquet(f"{root}/keys/v={version + 1}")
+            new_key = spark.read.parquet(f"{root}/keys/v={version + 1}")
+            if list_names(spark, f"{root}/table/v={version}"):
+                old = spark.read.parquet(f"{root}/table/v={version}").drop("batch")
+                old = old.withColumn("dataset", F.lit(dataset))
+                have = decrypt(old.filter(F.col("encrypted_value").isNotNull()), key, "encrypted_value", "_p")
+                # Rows the old key could not encrypt take their value from the feed itself.
+                feed_copy = seen.dropDuplicates(["record_id", "loaded_at"]).select(
+                    "record_id", "loaded_at", F.col("value").alias("_p"))
+                miss = old.filter(F.col("encrypted_value").isNull()).join(feed_copy, ["record_id", "loaded_at"])
+                cols = ["dataset", "record_id", "loaded_at", "_p"]
+                both = have.select(*cols).unionByName(miss.select(*cols))
+                moved = encrypt(both, new_key, "_p", "encrypted_value", "_mb", flag_out_of_range=True).select(
+                    "record_id", "loaded_at", "encrypted_value", "out_of_range")
+                moved.write.mode("overwrite").parquet(f"{root}/table/v={version + 1}/batch=moved-{batch_id}")
+            version, key = version + 1, new_key
+            enc = encrypt(rows, key, flag_out_of_range=True)
+        enc.select("record_id", "loaded_at", "encrypted_value", "out_of_range").write.mode("overwrite").parquet(
+            f"{root}/table/v={version}/batch={batch_id}")
+        spark.createDataFrame(
+            [(batch_id, n, outside, rekeyed, version)],
+            "batch_id long, rows long, outside long, rekeyed boolean, key_version int",
+        ).write.mode("overwrite").parquet(marker)
+        rows.unpersist()
+
+    raw = stream.filter(F.col("dataset") == F.lit(dataset))
+    run_available(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
+
+
+def kept_stream_batch(batch: DataFrame, dataset: str) -> DataFrame:
+    """Kept rows of one micro-batch of the raw feed."""
+    return batch.select("dataset", "record_id", "loaded_at", kept_value(F.col("value")).alias("value")).filter(
+        F.col("value").isNotNull())
+
+
+def rolling_rekey_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The encrypted table under the newest key, with the key version."""
+    from monokey.operators.store import list_names
+
+    root = state_dir.rstrip("/")
+    versions = sorted(int(n[2:]) for n in list_names(spark, f"{root}/table") if n.startswith("v="))
+    v = versions[-1]
+    return spark.read.parquet(f"{root}/table/v={v}").drop("batch").withColumn("key_version", F.lit(v))
