@@ -123,17 +123,20 @@ def compat_problems(lists: DataFrame) -> DataFrame:
     )
 
 
-def compat_key(scaled: DataFrame) -> DataFrame:
+def compat_key(scaled: DataFrame, lists: DataFrame | None = None) -> DataFrame:
     """The compat key of every dataset in ``scaled`` whose lookups all succeed.
 
-    ``scaled`` holds scaled, anchored buckets (see ``keys.scaled_buckets``).
-    Datasets with a width lookup miss or a null scale factor are dropped here;
-    callers report them with ``compat_problems``.
+    ``scaled`` holds scaled, anchored buckets (see ``keys.scaled_buckets``);
+    ``lists`` may pass its ``compat_lists`` when already computed.  Datasets
+    with a width lookup miss or a null scale factor are dropped here; callers
+    report them with ``compat_problems``.  The bucket-sized intermediates
+    are cached, since every lookup reads them several times.
     """
-    lists = compat_lists(scaled)
+    lists = lists if lists is not None else compat_lists(scaled)
     problems = compat_problems(lists).filter((F.col("misses") == 0) & (F.col("null_z") == 0)).select("dataset")
-    good = lists.join(F.broadcast(problems), "dataset", "left_semi")
-    flat = flatten_bounds(good, good.select("dataset", "bucket_id", "min_value", "max_value", "q", "z"))
+    good = lists.join(F.broadcast(problems), "dataset", "left_semi").cache()
+    table = good.select("dataset", "bucket_id", "min_value", "max_value", "q", "z").cache()
+    flat = flatten_bounds(good, table).cache()
     fmin = flat.filter(F.col("bound") == "min").select(
         "dataset", "bucket_id", F.col("flat").alias("min_encrypted_value"),
         F.array("remainder", "remainder_q", "remainder_z").alias("min_remainder"),

@@ -58,7 +58,7 @@ def _compat_for(spark, tables_dir, dataset, threshold):
             f"{dataset}: {prob['misses']} width lookups miss (first in bucket {prob['first_miss_bucket']}), "
             f"{prob['null_z']} null scale factors"
         )
-    key = kb.store.save("compat-key", compat_key(sc))
+    key = kb.store.save("compat-key", compat_key(sc, lists))
     return rows, kb, sc, lists, key
 
 
@@ -182,9 +182,10 @@ def compat_order_violations(spark: SparkSession, tables_dir: str, threshold: int
     sc = scaled(kb)
     sizes = sc.groupBy("dataset").agg(F.count(F.lit(1)).alias("buckets"))
     small = sizes.filter(F.col("buckets") <= MAX_COMPAT_BUCKETS).select("dataset")
-    lists = kb.store.save("compat-lists", compat_lists(sc.join(F.broadcast(small), "dataset", "left_semi")))
+    sc_small = sc.join(F.broadcast(small), "dataset", "left_semi")
+    lists = kb.store.save("compat-lists", compat_lists(sc_small))
     prob = compat_problems(lists)
-    key = kb.store.save("compat-key", compat_key(sc.join(F.broadcast(small), "dataset", "left_semi")))
+    key = kb.store.save("compat-key", compat_key(sc_small, lists))
     desc = descending_flags(key).groupBy("dataset").agg(
         F.sum(F.col("compat_descending").cast("int")).cast("bigint").alias("descending_buckets"))
     pts = kb.points.join(F.broadcast(key.select("dataset").distinct()), "dataset", "left_semi")

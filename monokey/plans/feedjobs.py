@@ -166,7 +166,7 @@ def run_key_requests(spark: SparkSession, tables_dir: str, out_root: str | None
             lists = kb.store.save("compat-lists", compat_lists(sc))
             prob = compat_problems(lists)
             compat_ok = prob.filter((F.col("misses") == 0) & (F.col("null_z") == 0)).select("dataset")
-            ckey = kb.store.save("compat-key", compat_key(sc))
+            ckey = kb.store.save("compat-key", compat_key(sc, lists))
         info = want.join(kb.summary.select(F.col("dataset").alias("_ds"), "points"), "_ds", "left") \
             .join(sizes.withColumnRenamed("dataset", "_ds"), "_ds", "left")
         if compat_ok is not None:
