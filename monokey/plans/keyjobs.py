@@ -386,3 +386,140 @@ FIT_CHORDS_SQL = (
     "SELECT id, value, g AS gradient, v0 - g * 0.0 AS intercept, g * CAST(id AS DOUBLE) + (v0 - g * 0.0) AS prediction, "
     "abs(g * CAST(id AS DOUBLE) + (v0 - g * 0.0) - value) AS difference FROM p, e"
 )
+
+
+# DuckDB split tree of the default dataset at the default threshold: every
+# segment with its pivot, grown by a recursive query with the same chord
+# arithmetic and tie-break (largest residual, nearest the middle, lowest id).
+SPLIT_TREE_SQL = (
+    "WITH RECURSIVE pts AS (" + RANK_VALUES_SQL + "), "
+    "seg(lo, hi, depth) AS ("
+    "SELECT min(id), max(id), 0 FROM pts HAVING count(*) >= 2 "
+    "UNION ALL "
+    "SELECT CASE WHEN side = 0 THEN lo ELSE p END, CASE WHEN side = 0 THEN p ELSE hi END, depth + 1 FROM ("
+    "SELECT s.lo, s.hi, s.depth, x.id AS p FROM seg s "
+    "JOIN pts a ON a.id = s.lo JOIN pts b ON b.id = s.hi JOIN pts x ON x.id > s.lo AND x.id < s.hi "
+    f"WHERE s.hi - s.lo + 1 > {THRESHOLD} "
+    "QUALIFY row_number() OVER (PARTITION BY s.lo, s.hi ORDER BY "
+    "abs(((b.value - a.value) / CAST(s.hi - s.lo AS DOUBLE)) * CAST(x.id AS DOUBLE) "
+    "+ (a.value - ((b.value - a.value) / CAST(s.hi - s.lo AS DOUBLE)) * CAST(s.lo AS DOUBLE)) - x.value) DESC, "
+    "abs(2 * x.id - s.lo - s.hi), x.id) = 1"
+    ") piv, (VALUES (0), (1)) v(side)"
+    "), "
+    "leaf AS (SELECT lo AS min_id, hi AS max_id, depth FROM seg WHERE hi - lo + 1 <= " + str(THRESHOLD) + "), "
+    "bkt AS (SELECT row_number() OVER (ORDER BY min_id) AS bucket_id, min_id, max_id, depth, "
+    "a.value AS min_value, b.value AS max_value, b.value - a.value AS width, "
+    "(b.value - a.value) / CAST(max_id - min_id AS DOUBLE) AS gradient FROM leaf "
+    "JOIN pts a ON a.id = min_id JOIN pts b ON b.id = max_id), "
+    "bb AS (SELECT *, min_value - gradient * CAST(min_id AS DOUBLE) AS intercept FROM bkt)"
+)
+
+# Buckets: rank bounds, point count and depth.
+BUCKETIZE_SQL = SPLIT_TREE_SQL + (
+    " SELECT min_id, max_id, max_id - min_id + 1 AS points, depth FROM bb"
+)
+
+# Buckets numbered by ascending lowest rank.
+NUMBER_BUCKETS_SQL = SPLIT_TREE_SQL + " SELECT CAST(bucket_id AS INTEGER) AS bucket_id, min_id, max_id FROM bb"
+
+# Bucket rank and value bounds, width and chord.
+BUCKET_BOUNDS_SQL = SPLIT_TREE_SQL + (
+    " SELECT min_id, max_id, min_value, max_value, width, gradient, intercept FROM bb"
+)
+
+# Kept rows inside each bucket's closed value range.
+BUCKET_COUNTS_SQL = SPLIT_TREE_SQL + (
+    ", v AS (" + CLEAN_VALUES_SQL + ") "
+    "SELECT CAST(bucket_id AS INTEGER) AS bucket_id, min_value, max_value, "
+    "(SELECT count(*) FROM v WHERE v.value >= bb.min_value AND v.value <= bb.max_value) AS n FROM bb"
+)
+
+# Quadratic coefficient per bucket.
+BUCKET_COEFFICIENTS_SQL = SPLIT_TREE_SQL + (
+    " SELECT CAST(bucket_id AS INTEGER) AS bucket_id, gradient, intercept, "
+    "CASE WHEN intercept = 0 THEN 0.0 ELSE gradient / (2.0 * intercept) END AS q FROM bb"
+)
+
+# Minimum scale factor, d and minimum width per bucket.
+BUCKET_MIN_SCALE_SQL = SPLIT_TREE_SQL + (
+    ", qq AS (SELECT *, CASE WHEN intercept = 0 THEN 0.0 ELSE gradient / (2.0 * intercept) END AS q FROM bb), "
+    "zz AS (SELECT *, CASE WHEN q >= 0 THEN 2.0 WHEN 1.0 + q * (2.0 * width - 1.0) = 0 THEN NULL "
+    "ELSE 2.0 / (1.0 + q * (2.0 * width - 1.0)) END AS zmin, q * width * width + width AS d FROM qq) "
+    "SELECT CAST(bucket_id AS INTEGER) AS bucket_id, zmin, d, zmin * d AS minimum_width FROM zz"
+)
+
+# Scaled buckets of the default key: q, zmin, d, minimum width, row count n,
+# K and scale factor z, each in the same operation order as the Spark job.
+SCALED_BUCKETS_SQL = SPLIT_TREE_SQL + (
+    ", v AS (" + CLEAN_VALUES_SQL + "), "
+    "qq AS (SELECT *, CASE WHEN intercept = 0 THEN 0.0 ELSE gradient / (2.0 * intercept) END AS q FROM bb), "
+    "zz AS (SELECT *, CASE WHEN q >= 0 THEN 2.0 WHEN 1.0 + q * (2.0 * width - 1.0) = 0 THEN NULL "
+    "ELSE 2.0 / (1.0 + q * (2.0 * width - 1.0)) END AS zmin, q * width * width + width AS d FROM qq), "
+    "mw AS (SELECT *, zmin * d AS minimum_width, "
+    "(SELECT count(*) FROM v WHERE v.value >= zz.min_value AND v.value <= zz.max_value) AS n FROM zz), "
+    "kk AS (SELECT max(minimum_width) AS k FROM mw), "
+    "sf AS (SELECT mw.*, kk.k, CASE WHEN d = 0 THEN NULL ELSE (kk.k * CAST(n AS DOUBLE)) / d END AS t FROM mw, kk), "
+    "zf AS (SELECT *, CASE WHEN t IS NULL OR zmin IS NULL THEN NULL WHEN t > zmin THEN t ELSE zmin END AS z FROM sf)"
+)
+
+# K and the bucket count.
+GLOBAL_MIN_WIDTH_SQL = SCALED_BUCKETS_SQL + " SELECT max(minimum_width) AS k, count(*) AS buckets FROM mw"
+
+# Row count, K and scale factor per bucket.
+BUCKET_SCALE_FACTORS_SQL = SCALED_BUCKETS_SQL + (
+    " SELECT CAST(bucket_id AS INTEGER) AS bucket_id, n, k, z FROM zf"
+)
+
+# The dataset minimum, the first bucket holding it, and its flat value.
+KEY_ANCHOR_SQL = SCALED_BUCKETS_SQL + (
+    ", pm AS (SELECT min(value) AS pmin FROM v) "
+    "SELECT pmin AS min_plaintext, CAST(bucket_id AS INTEGER) AS anchor_bucket_id, "
+    "z * (q * pmin * pmin + pmin) AS flat_min_value FROM zf, pm "
+    "WHERE min_value <= pmin AND pmin <= max_value ORDER BY bucket_id LIMIT 1"
+)
+
+# The ordered key: spans K'*n added left to right from the minimum.
+ORDERED_KEY_SQL = SCALED_BUCKETS_SQL + (
+    ", od AS (SELECT *, (CASE WHEN k IS NOT NULL AND isfinite(k) AND k > 0 THEN k ELSE 1.0 END) "
+    "* CAST(n AS DOUBLE) AS span FROM zf), "
+    "ls AS (SELECT list(span ORDER BY bucket_id) AS spans, min(min_value) AS pmin FROM od), "
+    "fm AS (SELECT z * (q * ls.pmin * ls.pmin + ls.pmin) AS flat_min_value FROM od, ls WHERE bucket_id = 1), "
+    "ek AS (SELECT od.*, ls.pmin AS min_plaintext, fm.flat_min_value, "
+    "list_reduce(list_concat([ls.pmin], ls.spans[1:bucket_id]), lambda a, x: a + x) AS max_encrypted_value, "
+    "CASE WHEN bucket_id = 1 THEN ls.pmin "
+    "ELSE list_reduce(list_concat([ls.pmin], ls.spans[1:bucket_id - 1]), lambda a, x: a + x) END "
+    "AS min_encrypted_value FROM od, ls, fm)"
+)
+
+# The whole ordered key table.
+BUILD_KEY_ORDERED_SQL = ORDERED_KEY_SQL + (
+    " SELECT CAST(bucket_id AS INTEGER) AS bucket_id, min_id, max_id, min_value, max_value, width, q, z, n, k, "
+    "min_encrypted_value, max_encrypted_value, z * (q * min_value * min_value + min_value) AS min_predict, "
+    "z * (q * max_value * max_value + max_value) AS max_predict, min_plaintext, flat_min_value FROM ek"
+)
+
+# Every kept row encrypted in its bucket (a shared boundary goes to the upper bucket).
+ENCRYPT_DATASET_SQL = ORDERED_KEY_SQL + (
+    " SELECT v.record_id, v.value, CAST(ek.bucket_id AS INTEGER) AS bucket_id, "
+    "ek.min_encrypted_value + ((v.value - ek.min_value) / (ek.max_value - ek.min_value)) "
+    "* (ek.max_encrypted_value - ek.min_encrypted_value) AS encrypted_value "
+    "FROM v ASOF JOIN ek ON v.value >= ek.min_value"
+)
+
+# Every segment of the split tree with its end points, depth and leaf flag.
+SEGMENT_ENDPOINTS_SQL = SPLIT_TREE_SQL + (
+    " SELECT s.lo AS min_id, s.hi AS max_id, a.value AS min_value, b.value AS max_value, "
+    f"CAST(s.depth AS INTEGER) AS depth, s.hi - s.lo + 1 <= {THRESHOLD} AS is_leaf "
+    "FROM seg s JOIN pts a ON a.id = s.lo JOIN pts b ON b.id = s.hi"
+)
+
+# Every split segment with its pivot and the pivot's residual.
+WORST_FIT_POINTS_SQL = SPLIT_TREE_SQL + (
+    ", r AS (SELECT s.lo, s.hi, x.id, x.value, "
+    "abs(((b.value - a.value) / CAST(s.hi - s.lo AS DOUBLE)) * CAST(x.id AS DOUBLE) "
+    "+ (a.value - ((b.value - a.value) / CAST(s.hi - s.lo AS DOUBLE)) * CAST(s.lo AS DOUBLE)) - x.value) AS diff "
+    "FROM seg s JOIN pts a ON a.id = s.lo JOIN pts b ON b.id = s.hi JOIN pts x ON x.id > s.lo AND x.id < s.hi "
+    f"WHERE s.hi - s.lo + 1 > {THRESHOLD}) "
+    "SELECT lo AS min_id, hi AS max_id, id AS pivot_id, value AS pivot_value, diff AS difference FROM r "
+    "QUALIFY row_number() OVER (PARTITION BY lo, hi ORDER BY diff DESC, abs(2 * id - lo - hi), id) = 1"
+)
