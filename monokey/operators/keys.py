@@ -18,7 +18,7 @@ from monokey.functions.keymath import interpolate
 from monokey.operators.buckets import anchor_columns, bucket_bounds, bucket_scales, ordered_bounds, predicted_bounds
 from monokey.operators.locate import attach, locate
 from monokey.operators.points import TooFewValues, dataset_summary, rank_values
-from monokey.operators.splittree import LOCAL_LIMIT, SplitTree, check_threshold, grow_split_tree
+from monokey.operators.splittree import LOCAL_LIMIT, InvalidThreshold, SplitTree, check_threshold, grow_split_tree
 from monokey.operators.store import scratch_store
 
 # Columns of an ordered key table, in order.
@@ -79,23 +79,45 @@ def scaled_buckets(tree: SplitTree) -> DataFrame:
     return anchor_columns(bucket_scales(bucket_bounds(tree)))
 
 
-def build_keys(values: DataFrame, threshold: int, store=None, max_new_levels: int | None = None,
+def with_thresholds(summary: DataFrame, threshold) -> DataFrame:
+    """Attach each dataset's bucket threshold to its summary row.
+
+    ``threshold`` is one number for every dataset, or a table ``(dataset,
+    threshold)`` giving each dataset its own; every threshold must be at
+    least 2.  Datasets without a threshold are left out.
+    """
+    if isinstance(threshold, DataFrame):
+        low = threshold.agg(F.min("threshold").alias("t"), F.count(F.lit(1)).alias("c")).first()
+        if low["c"] and (low["t"] is None or low["t"] < 2):
+            raise InvalidThreshold(f"every threshold must be at least 2, got {low['t']!r}")
+        per = threshold.select("dataset", F.col("threshold").cast("int").alias("threshold"))
+        return summary.join(F.broadcast(per), "dataset")
+    return summary.withColumn("threshold", F.lit(check_threshold(threshold)))
+
+
+def build_keys(values: DataFrame, threshold, store=None, max_new_levels: int | None = None,
                blocks: int | None = None, local_limit: int = LOCAL_LIMIT) -> KeyBuild:
     """Build an ordered key for every dataset of ``values`` (``dataset, value``).
 
-    ``values`` must hold kept values only.  Datasets with fewer than two
-    distinct values get no key and show in ``unkeyable()``.  With a resumable
-    store the build continues where an earlier run stopped.
+    ``values`` must hold kept values only.  ``threshold`` is the most distinct
+    values per bucket: one number, or a ``(dataset, threshold)`` table.
+    Datasets with fewer than two distinct values get no key and show in
+    ``unkeyable()``.  With a resumable store the build continues where an
+    earlier run stopped.
     """
-    threshold = check_threshold(threshold)
+    if not isinstance(threshold, DataFrame):
+        check_threshold(threshold)
     spark = values.sparkSession
     store = store or scratch_store(spark)
     if store.has("points"):
         points = store.load("points")
     else:
         points = rank_values(values, store, blocks)
-    summary = store.save("summary", dataset_summary(points))
-    tree = grow_split_tree(points, summary, threshold, store, max_new_levels, local_limit)
+    if store.has("summary"):
+        summary = store.load("summary")
+    else:
+        summary = store.save("summary", with_thresholds(dataset_summary(points), threshold))
+    tree = grow_split_tree(points, summary, store, max_new_levels, local_limit)
     key = None
     if tree.complete:
         built = predicted_bounds(ordered_bounds(scaled_buckets(tree)))

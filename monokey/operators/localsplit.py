@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEGMENT_SCHEMA = (
     "dataset string, lo bigint, hi bigint, lo_value double, hi_value double, lo_cnt bigint, hi_cnt bigint, "
     "depth int, is_leaf boolean, n bigint, pivot_id bigint, pivot_value double, pivot_cnt bigint, "
-    "pivot_diff double"
+    "pivot_diff double, threshold int"
 )
 
 
@@ -60,20 +60,20 @@ def finish_subtree(seg: dict, ids: np.ndarray, vals: np.ndarray, cnts: np.ndarra
         base = (ds, lo, hi, float(vals[i]), float(vals[j]), int(cnts[i]), int(cnts[j]), depth)
         if hi - lo + 1 <= threshold:
             n = int(prefix[j + 1] - prefix[i])
-            rows.append((*base, True, n, None, None, None, None))
+            rows.append((*base, True, n, None, None, None, None, threshold))
             continue
         p, d = _pivot(ids, vals, i, j)
-        rows.append((*base, False, None, int(ids[p]), float(vals[p]), int(cnts[p]), d))
+        rows.append((*base, False, None, int(ids[p]), float(vals[p]), int(cnts[p]), d, threshold))
         stack.append((i, p, depth + 1))
         stack.append((p, j, depth + 1))
     return rows
 
 
-def root_finisher(threshold: int):
+def root_finisher():
     """A grouped-map function: all points of one dataset in, its whole tree out.
 
     Used when a dataset's root segment is small enough for one task; the
-    root's own row is emitted too.
+    root's own row is emitted too.  Every row carries the dataset's threshold.
     """
     cols = [c.split(" ")[0] for c in SEGMENT_SCHEMA.split(", ")]
 
@@ -83,23 +83,25 @@ def root_finisher(threshold: int):
         vals = pdf["value"].to_numpy(np.float64)
         cnts = pdf["cnt"].to_numpy(np.int64)
         ds = pdf["dataset"].iloc[0]
+        threshold = int(pdf["threshold"].iloc[0])
         base = (ds, int(ids[0]), int(ids[-1]), float(vals[0]), float(vals[-1]), int(cnts[0]), int(cnts[-1]), 0)
         if len(ids) <= threshold:
-            rows = [(*base, True, int(cnts.sum()), None, None, None, None)]
+            rows = [(*base, True, int(cnts.sum()), None, None, None, None, threshold)]
         else:
             p, d = _pivot(ids, vals, 0, len(ids) - 1)
-            rows = [(*base, False, None, int(ids[p]), float(vals[p]), int(cnts[p]), d)]
+            rows = [(*base, False, None, int(ids[p]), float(vals[p]), int(cnts[p]), d, threshold)]
             rows += finish_subtree({"dataset": ds, "depth": 0}, ids, vals, cnts, threshold)
         out = pd.DataFrame(rows, columns=cols)
         for c in ("lo", "hi", "lo_cnt", "hi_cnt", "n", "pivot_id", "pivot_cnt"):
             out[c] = out[c].astype("Int64")
         out["depth"] = out["depth"].astype("int32")
+        out["threshold"] = out["threshold"].astype("int32")
         return out
 
     return run
 
 
-def finisher(threshold: int):
+def finisher():
     """A grouped-map function: one split segment's points in, its subtree out.
 
     Each group holds the interior points of one segment, every row carrying
@@ -113,12 +115,13 @@ def finisher(threshold: int):
         vals = np.concatenate([[first["lo_value"]], pdf["value"].to_numpy(np.float64), [first["hi_value"]]])
         cnts = np.concatenate([[first["lo_cnt"]], pdf["cnt"].to_numpy(np.int64), [first["hi_cnt"]]]).astype(np.int64)
         seg = {"dataset": first["dataset"], "depth": int(first["depth"])}
-        rows = finish_subtree(seg, ids, vals, cnts, threshold)
+        rows = finish_subtree(seg, ids, vals, cnts, int(first["threshold"]))
         cols = [c.split(" ")[0] for c in SEGMENT_SCHEMA.split(", ")]
         out = pd.DataFrame(rows, columns=cols)
         for c in ("lo", "hi", "lo_cnt", "hi_cnt", "n", "pivot_id", "pivot_cnt"):
             out[c] = out[c].astype("Int64")
         out["depth"] = out["depth"].astype("int32")
+        out["threshold"] = out["threshold"].astype("int32")
         return out
 
     return run

@@ -40,7 +40,7 @@ BROADCAST_SEGMENTS = 250_000
 # Split segments with at most this many points are finished in one task each.
 LOCAL_LIMIT = 1_000_000
 
-SEGMENT_COLS = ["dataset", "lo", "hi", "lo_value", "hi_value", "lo_cnt", "hi_cnt", "depth"]
+SEGMENT_COLS = ["dataset", "lo", "hi", "lo_value", "hi_value", "lo_cnt", "hi_cnt", "depth", "threshold"]
 
 
 class InvalidThreshold(ValueError):
@@ -78,7 +78,10 @@ def _with_chord_residual(df: DataFrame) -> DataFrame:
 
 
 def root_segments(summary: DataFrame) -> DataFrame:
-    """The root segment ``[0, N-1]`` of every dataset with at least two points."""
+    """The root segment ``[0, N-1]`` of every dataset with at least two points.
+
+    ``summary`` carries each dataset's bucket threshold in ``threshold``.
+    """
     return summary.filter(F.col("points") >= 2).select(
         "dataset",
         F.col("first_id").alias("lo"),
@@ -88,6 +91,7 @@ def root_segments(summary: DataFrame) -> DataFrame:
         F.col("first_cnt").alias("lo_cnt"),
         F.col("last_cnt").alias("hi_cnt"),
         F.lit(0).alias("depth"),
+        F.col("threshold").cast("int").alias("threshold"),
     )
 
 
@@ -98,8 +102,11 @@ def tag_roots(points: DataFrame, roots: DataFrame) -> DataFrame:
     return _with_chord_residual(joined).select("dataset", "lo", "hi", "id", "value", "cnt", "diff")
 
 
-def finish_level(segments: DataFrame, tagged: DataFrame, threshold: int) -> DataFrame:
-    """Attach to each segment of a level its leaf status, row count or pivot."""
+def finish_level(segments: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Attach to each segment of a level its leaf status, row count or pivot.
+
+    A segment is a leaf when it holds at most its dataset's ``threshold`` points.
+    """
     tie = F.abs(F.lit(2) * F.col("id") - F.col("lo") - F.col("hi"))
     agg = tagged.groupBy("dataset", "lo", "hi").agg(
         F.max(
@@ -107,7 +114,7 @@ def finish_level(segments: DataFrame, tagged: DataFrame, threshold: int) -> Data
         ).alias("best"),
         F.sum("cnt").alias("inner_cnt"),
     )
-    leaf = (F.col("hi") - F.col("lo") + F.lit(1)) <= F.lit(threshold)
+    leaf = (F.col("hi") - F.col("lo") + F.lit(1)) <= F.col("threshold")
     joined = segments.join(agg, ["dataset", "lo", "hi"], "left")
     return joined.select(
         *SEGMENT_COLS,
@@ -143,9 +150,10 @@ def children(segments: DataFrame) -> DataFrame:
         F.col("pivot_cnt").alias("lo_cnt"),
         F.col("hi_cnt").alias("hi_cnt"),
     )
-    halves = o.select("dataset", "depth", F.inline(F.array(lower, upper)))
+    halves = o.select("dataset", "depth", "threshold", F.inline(F.array(lower, upper)))
     return halves.select(
-        "dataset", "lo", "hi", "lo_value", "hi_value", "lo_cnt", "hi_cnt", (F.col("depth") + 1).alias("depth")
+        "dataset", "lo", "hi", "lo_value", "hi_value", "lo_cnt", "hi_cnt", (F.col("depth") + 1).alias("depth"),
+        "threshold",
     )
 
 
@@ -176,16 +184,16 @@ def route(tagged: DataFrame, segments: DataFrame, open_count: int) -> DataFrame:
     return _with_chord_residual(moved).select("dataset", "lo", "hi", "id", "value", "cnt", "diff")
 
 
-def finish_small(tagged: DataFrame, small: DataFrame, threshold: int, small_count: int) -> DataFrame:
+def finish_small(tagged: DataFrame, small: DataFrame, small_count: int) -> DataFrame:
     """Grow the whole subtrees of small split segments, one task per segment."""
     attrs = small.select(*SEGMENT_COLS)
     if small_count <= BROADCAST_SEGMENTS:
         attrs = F.broadcast(attrs)
     rows = tagged.join(attrs, ["dataset", "lo", "hi"]).select(*SEGMENT_COLS, "id", "value", "cnt")
-    return rows.groupBy("dataset", "lo", "hi").applyInPandas(finisher(threshold), SEGMENT_SCHEMA)
+    return rows.groupBy("dataset", "lo", "hi").applyInPandas(finisher(), SEGMENT_SCHEMA)
 
 
-def grow_split_tree(points: DataFrame, summary: DataFrame, threshold: int, store, max_new_levels: int | None = None,
+def grow_split_tree(points: DataFrame, summary: DataFrame, store, max_new_levels: int | None = None,
                     local_limit: int = LOCAL_LIMIT) -> SplitTree:
     """Build the split trees of all datasets with at least two points.
 
@@ -197,7 +205,6 @@ def grow_split_tree(points: DataFrame, summary: DataFrame, threshold: int, store
     this call after that many new levels (``complete`` is then false when
     segments remain to be split).
     """
-    threshold = check_threshold(threshold)
     size = F.col("hi") - F.col("lo") + F.lit(1)
     roots = root_segments(summary)
     counts = {r["big"]: r["c"] for r in roots.groupBy((size > F.lit(local_limit)).alias("big")).agg(
@@ -207,10 +214,10 @@ def grow_split_tree(points: DataFrame, summary: DataFrame, threshold: int, store
         if store.has("local-roots"):
             history.append(store.load("local-roots"))
         else:
-            small = roots.filter(size <= F.lit(local_limit)).select("dataset")
-            mine = points.join(F.broadcast(small), "dataset", "left_semi")
+            small = roots.filter(size <= F.lit(local_limit)).select("dataset", "threshold")
+            mine = points.join(F.broadcast(small), "dataset")
             history.append(store.save("local-roots", mine.groupBy("dataset").applyInPandas(
-                root_finisher(threshold), SEGMENT_SCHEMA)))
+                root_finisher(), SEGMENT_SCHEMA)))
     if not counts.get(True, 0):
         return SplitTree(segments=_union(history, points), levels=1, complete=True)
     level = 0
@@ -224,7 +231,7 @@ def grow_split_tree(points: DataFrame, summary: DataFrame, threshold: int, store
     else:
         big_roots = roots.filter(size > F.lit(local_limit))
         tagged = store.save("tagged-0", tag_roots(points, big_roots))
-        segs = store.save("segments-0", finish_level(big_roots, tagged, threshold))
+        segs = store.save("segments-0", finish_level(big_roots, tagged))
         history.append(segs)
     new_levels = 0
     complete = True
@@ -239,7 +246,7 @@ def grow_split_tree(points: DataFrame, summary: DataFrame, threshold: int, store
                 local = store.load(name)
             else:
                 small = split.filter(size <= F.lit(local_limit))
-                local = store.save(name, finish_small(tagged, small, threshold, small_count))
+                local = store.save(name, finish_small(tagged, small, small_count))
             history.append(local)
         if big_count == 0:
             break
@@ -249,7 +256,7 @@ def grow_split_tree(points: DataFrame, summary: DataFrame, threshold: int, store
         big = split.filter(size > F.lit(local_limit))
         kids = children(big)
         tagged = store.save(f"tagged-{level + 1}", route(tagged, big, big_count))
-        segs = store.save(f"segments-{level + 1}", finish_level(kids, tagged, threshold))
+        segs = store.save(f"segments-{level + 1}", finish_level(kids, tagged))
         history.append(segs)
         level += 1
         new_levels += 1

@@ -130,9 +130,10 @@ def run_key_requests(spark: SparkSession, tables_dir: str, out_root: str | None
 
     Checks in order: the trimmed dataset name must exist exactly; the
     threshold must be at least 2; the trimmed, lower-cased mode must be
-    ``ordered`` or ``compat`` (null means ordered).  Valid requests are built
-    per distinct threshold, all requested datasets at once; every request
-    then writes its own key file under ``out_root``.
+    ``ordered`` or ``compat`` (null means ordered).  Every distinct (dataset,
+    threshold) pair of the valid requests is keyed in one build, under the
+    name ``dataset@tT``; compat keys are derived for the pairs that ask for
+    them.  Each built request then writes its key file under ``out_root``.
     """
     raw = feed(spark, tables_dir)
     names = raw.select("dataset").distinct().withColumn("_known", F.lit(True))
@@ -146,55 +147,43 @@ def run_key_requests(spark: SparkSession, tables_dir: str, out_root: str | None
         .when(~mode.isin(*MODES), F.lit("invalid_mode"))
     )
     r = r.withColumn("_status", status).withColumn("mode_used", F.when(F.col("_status").isNull(), mode))
-    r = r.cache()
-    valid = r.filter(F.col("_status").isNull()).select("request_id", "_ds", "threshold", "mode_used", "output_path")
+    r = r.withColumn("_name", F.concat(F.col("_ds"), F.lit("@t"), F.col("threshold").cast("string"))).cache()
+    valid = r.filter(F.col("_status").isNull())
+    pairs = valid.select("_ds", "_name", F.col("threshold").cast("int").alias("threshold")).distinct().cache()
     root = (out_root or work_dir(spark, "requests")).rstrip("/")
-    outcomes = []
-    rows = kept_rows(raw, ())
-    plan = valid.select("threshold").distinct().collect()
-    for t_row in plan:
-        t = int(t_row["threshold"])
-        want = valid.filter(F.col("threshold") == t)
-        sets = want.select(F.col("_ds").alias("dataset")).distinct()
-        kb = build_keys(rows.join(F.broadcast(sets), "dataset", "left_semi").select("dataset", "value"), t)
-        sizes = kb.key.groupBy("dataset").agg(F.count(F.lit(1)).alias("buckets"))
-        need_compat = want.filter(F.col("mode_used") == "compat").select(F.col("_ds").alias("dataset")).distinct()
-        compat_ok = None
-        if need_compat.limit(1).count():
-            small = sizes.filter(F.col("buckets") <= MAX_COMPAT_BUCKETS).join(need_compat, "dataset", "left_semi")
-            sc = scaled(kb).join(F.broadcast(small.select("dataset")), "dataset", "left_semi")
-            lists = kb.store.save("compat-lists", compat_lists(sc))
-            prob = compat_problems(lists)
-            compat_ok = prob.filter((F.col("misses") == 0) & (F.col("null_z") == 0)).select("dataset")
-            ckey = kb.store.save("compat-key", compat_key(sc, lists))
-        info = want.join(kb.summary.select(F.col("dataset").alias("_ds"), "points"), "_ds", "left") \
-            .join(sizes.withColumnRenamed("dataset", "_ds"), "_ds", "left")
-        if compat_ok is not None:
-            info = info.join(compat_ok.withColumn("_cok", F.lit(True)).withColumnRenamed("dataset", "_ds"), "_ds",
-                             "left")
-        else:
-            info = info.withColumn("_cok", F.lit(None).cast("boolean"))
-        st = (
-            F.when(F.col("points").isNull() | (F.col("points") < 2), F.lit("too_few_values"))
-            .when((F.col("mode_used") == "compat") & (F.col("buckets") > MAX_COMPAT_BUCKETS), F.lit("too_large"))
-            .when((F.col("mode_used") == "compat") & F.col("_cok").isNull(), F.lit("lookup_miss"))
-            .otherwise(F.lit("built"))
-        )
-        info = info.withColumn("_st", st).cache()
-        for req_row in info.filter(F.col("_st") == "built").select("request_id", "_ds", "mode_used",
-                                                                     "output_path").collect():
-            src = ckey if req_row["mode_used"] == "compat" else kb.key
-            one = src.filter(F.col("dataset") == F.lit(req_row["_ds"]))
-            write_key_file(one, f"{root}/{req_row['output_path'].lstrip('/')}")
-        outcomes.append(info.select("request_id", F.col("_st").alias("_built"), "buckets"))
-    done = None
-    for o in outcomes:
-        done = o if done is None else done.unionByName(o)
     out = r.select("request_id", "_status", "mode_used")
-    if done is not None:
-        out = out.join(done, "request_id", "left")
-    else:
-        out = out.withColumn("_built", F.lit(None).cast("string")).withColumn("buckets", F.lit(None).cast("bigint"))
+    if pairs.limit(1).count() == 0:
+        return out.select("request_id", F.col("_status").alias("status"), "mode_used",
+                          F.lit(None).cast("int").alias("buckets"))
+    rows = kept_rows(raw, ()).join(F.broadcast(pairs.withColumnRenamed("_ds", "dataset")), "dataset")
+    kb = build_keys(rows.select(F.col("_name").alias("dataset"), "value"),
+                    pairs.select(F.col("_name").alias("dataset"), "threshold"))
+    sizes = kb.key.groupBy("dataset").agg(F.count(F.lit(1)).alias("buckets"))
+    want_compat = valid.filter(F.col("mode_used") == "compat").select(F.col("_name").alias("dataset")).distinct()
+    compat_ok = spark.createDataFrame([], "dataset string")
+    ckey = None
+    if want_compat.limit(1).count():
+        small = sizes.filter(F.col("buckets") <= MAX_COMPAT_BUCKETS).join(want_compat, "dataset", "left_semi")
+        sc = scaled(kb).join(F.broadcast(small.select("dataset")), "dataset", "left_semi")
+        lists = kb.store.save("compat-lists", compat_lists(sc))
+        compat_ok = compat_problems(lists).filter((F.col("misses") == 0) & (F.col("null_z") == 0)).select("dataset")
+        ckey = kb.store.save("compat-key", compat_key(sc, lists))
+    info = valid.select("request_id", "_name", "mode_used", "output_path") \
+        .join(kb.summary.select(F.col("dataset").alias("_name"), "points"), "_name", "left") \
+        .join(sizes.withColumnRenamed("dataset", "_name"), "_name", "left") \
+        .join(compat_ok.withColumn("_cok", F.lit(True)).withColumnRenamed("dataset", "_name"), "_name", "left")
+    built = (
+        F.when(F.col("points").isNull() | (F.col("points") < 2), F.lit("too_few_values"))
+        .when((F.col("mode_used") == "compat") & (F.col("buckets") > MAX_COMPAT_BUCKETS), F.lit("too_large"))
+        .when((F.col("mode_used") == "compat") & F.col("_cok").isNull(), F.lit("lookup_miss"))
+        .otherwise(F.lit("built"))
+    )
+    info = info.withColumn("_built", built).cache()
+    for req_row in info.filter(F.col("_built") == "built").select("_name", "mode_used", "output_path").collect():
+        src = ckey if req_row["mode_used"] == "compat" else kb.key
+        one = src.filter(F.col("dataset") == F.lit(req_row["_name"]))
+        write_key_file(one, f"{root}/{req_row['output_path'].lstrip('/')}")
+    out = out.join(info.select("request_id", "_built", "buckets"), "request_id", "left")
     final = F.coalesce(F.col("_status"), F.col("_built"))
     return out.select("request_id", final.alias("status"), "mode_used",
                       F.when(final == "built", F.col("buckets")).cast("int").alias("buckets"))

@@ -61,7 +61,7 @@ def _root(spark, tables_dir, dataset, need: int):
 def fit_chords(spark: SparkSession, tables_dir: str, dataset: str = DATASET) -> DataFrame:
     """Chord of the whole ranked domain; each point's prediction and residual."""
     points, summary, _ = _root(spark, tables_dir, dataset, 2)
-    r = root_segments(summary)
+    r = root_segments(summary.withColumn("threshold", F.lit(2)))
     g = F.try_divide(F.col("hi_value") - F.col("lo_value"), (F.col("hi") - F.col("lo")).cast("double"))
     line = r.select("dataset", g.alias("gradient"), "lo", "lo_value")
     line = line.withColumn("intercept", chord_intercept(F.col("lo"), F.col("lo_value"), F.col("gradient")))
@@ -76,9 +76,9 @@ def fit_chords(spark: SparkSession, tables_dir: str, dataset: str = DATASET) ->
 def split_segments(spark: SparkSession, tables_dir: str, dataset: str = DATASET) -> DataFrame:
     """The root segment split at its worst-fit point into halves sharing the pivot."""
     points, summary, store = _root(spark, tables_dir, dataset, 3)
-    roots = root_segments(summary)
+    roots = root_segments(summary.withColumn("threshold", F.lit(2)))
     tagged = store.save("tagged-0", tag_roots(points, roots))
-    seg = finish_level(roots, tagged, 2)
+    seg = finish_level(roots, tagged)
     piv = seg.select("dataset", "pivot_id")
     j = points.join(F.broadcast(piv), "dataset")
     halves = F.filter(
@@ -324,27 +324,28 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, dataset: str = DATASET
                     thresholds: tuple[int, ...] = (16, 32, 64, 128, 256, 512, 1024, 2048)) -> DataFrame:
     """Bucket count, depth and bucket sizes of the dataset's key for several thresholds.
 
-    The values are ranked once; each threshold grows its own tree from them.
+    The values are ranked once; the ranked points are then keyed once per
+    threshold under names ``dataset@tT``, and all trees grow in one build.
     """
     from monokey.operators.buckets import bucket_bounds as leaves_of
+    from monokey.operators.keys import with_thresholds
     from monokey.operators.splittree import grow_split_tree
 
     points, summary, store = _root(spark, tables_dir, dataset, 2)
-    parts = []
-    for t in thresholds:
-        sub = scratch_store(spark, f"sweep-t{t}")
-        tree = grow_split_tree(points, summary, t, sub)
-        b = leaves_of(tree)
-        parts.append(b.agg(
-            F.lit(t).cast("int").alias("threshold"), F.count(F.lit(1)).alias("buckets"),
-            F.max("depth").cast("int").alias("max_depth"), F.min("points").alias("min_points"),
-            F.max("points").alias("max_points"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+    names = spark.createDataFrame(
+        [(dataset, f"{dataset}@t{t}", int(t)) for t in thresholds], "dataset string, name string, threshold int")
+    copies = points.join(F.broadcast(names), "dataset").select(F.col("name").alias("dataset"), "id", "value", "cnt")
+    copies = store.save("sweep-points", copies)
+    per = names.select(F.col("name").alias("dataset"), "threshold")
+    sums = store.save("sweep-summary", with_thresholds(dataset_summary(copies), per))
+    tree = grow_split_tree(copies, sums, scratch_store(spark, "sweep"))
+    b = leaves_of(tree)
+    agg = b.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("buckets"), F.max("depth").cast("int").alias("max_depth"),
+        F.min("points").alias("min_points"), F.max("points").alias("max_points"),
+    )
+    return agg.join(F.broadcast(per), "dataset").select(
+        F.col("threshold").cast("int"), "buckets", "max_depth", "min_points", "max_points")
 
 
 # DuckDB statement for the kept-value rule applied to a column named value.
