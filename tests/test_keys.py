@@ -180,3 +180,18 @@ def test_out_of_range_values_are_flagged_not_encrypted(spark):
            encrypt(probe, kb.key, flag_out_of_range=True).collect()}
     assert got[5.0] == (None, True) and got[41.0] == (None, True)
     assert got[10.0][1] is False and got[40.0][1] is False
+
+
+def test_per_dataset_thresholds_equal_separate_builds(spark):
+    a = [1, 5, 9, 2, 2, 30, 31, 7, 8, 100, 3, 44, 45, 46]
+    b = [0.5 * i * i for i in range(40)]
+    both = values_df(spark, a, "a").unionByName(values_df(spark, b, "b"))
+    per = spark.createDataFrame([("a", 3), ("b", 7)], "dataset string, threshold int")
+    kb = build_keys(both, per)
+    for name, vals, t in (("a", a, 3), ("b", b, 7)):
+        single = build_key(values_df(spark, vals, name), t).key.orderBy("bucket_id").collect()
+        multi = kb.key.filter(F.col("dataset") == name).orderBy("bucket_id").collect()
+        assert single == multi
+    bad = spark.createDataFrame([("a", 1)], "dataset string, threshold int")
+    with pytest.raises(InvalidThreshold):
+        build_keys(values_df(spark, a, "a"), bad)
