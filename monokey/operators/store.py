@@ -36,7 +36,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath)]
 
 
-def parquet_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+def data_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Paths of the data files with the given suffix directly inside a folder."""
     return [f"{folder.rstrip('/')}/{n}" for n in list_names(spark, folder) if n.endswith(suffix)]
 
