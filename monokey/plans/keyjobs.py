@@ -16,7 +16,7 @@ from monokey.operators.locate import attach, locate
 from monokey.operators.points import TooFewValues, dataset_summary, rank_values as rank_op
 from monokey.operators.splittree import finish_level, root_segments, tag_roots
 from monokey.operators.store import scratch_store
-from monokey.plans.common import dataset_rows, feed, key_for, scaled, strip_dataset
+from monokey.plans.common import dataset_rows, feed, key_for, strip_dataset
 from monokey.session import work_dir
 from monokey.sources.feed import feed_values
 from monokey.sources.keyfile import export_key as write_key_file
@@ -524,3 +524,30 @@ WORST_FIT_POINTS_SQL = SPLIT_TREE_SQL + (
     "SELECT lo AS min_id, hi AS max_id, id AS pivot_id, value AS pivot_value, diff AS difference FROM r "
     "QUALIFY row_number() OVER (PARTITION BY lo, hi ORDER BY diff DESC, abs(2 * id - lo - hi), id) = 1"
 )
+
+# Every kept value through its bucket's quadratic (upper bucket on a shared boundary).
+PREDICT_VALUES_SQL = SCALED_BUCKETS_SQL + (
+    ", vr AS (SELECT record_id, value FROM v) "
+    "SELECT vr.record_id, vr.value, CAST(zf.bucket_id AS INTEGER) AS bucket_id, "
+    "zf.z * (zf.q * vr.value * vr.value + vr.value) AS predicted FROM vr ASOF JOIN zf ON vr.value >= zf.min_value"
+)
+
+# Each bucket's share of the rows and of the ciphertext range.
+KEY_BUCKET_HISTOGRAM_SQL = ORDERED_KEY_SQL + (
+    ", tot AS (SELECT count(*) AS r FROM v), "
+    "sp AS (SELECT min(min_encrypted_value) AS lo, max(max_encrypted_value) AS hi FROM ek) "
+    "SELECT CAST(bucket_id AS INTEGER) AS bucket_id, n, n / tot.r AS row_share, "
+    "(max_encrypted_value - min_encrypted_value) / (sp.hi - sp.lo) AS span_share FROM ek, tot, sp"
+)
+
+# Saved buckets read back: the bucket bounds.
+BUCKET_STORE_SQL = BUCKET_BOUNDS_SQL
+
+# The ordered key file read back.
+EXPORT_KEY_SQL = ORDERED_KEY_SQL + (
+    " SELECT CAST(bucket_id AS INTEGER) AS bucketId, min_id AS minId, max_id AS maxId, min_value AS minValue, "
+    "max_value AS maxValue, width, q AS quadraticCoefficient, z AS ScaleFactor, "
+    "min_encrypted_value AS minEncryptedValue, max_encrypted_value AS maxEncryptedValue, "
+    "z * (q * min_value * min_value + min_value) AS minPredict, z * (q * max_value * max_value + max_value) "
+    "AS maxPredict, min_plaintext AS minPlaintext, flat_min_value AS flatMinValue FROM ek"
+)
