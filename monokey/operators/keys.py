@@ -160,11 +160,13 @@ def encrypt(df: DataFrame, key: DataFrame, value_col: str = "value", out_col: st
 
 
 def decrypt(df: DataFrame, key: DataFrame, cipher_col: str = "encrypted_value", out_col: str = "decrypted_value",
-            bucket_col: str = "_dbucket") -> DataFrame:
+            bucket_col: str = "_dbucket", clamp: bool = False) -> DataFrame:
     """Invert ``encrypt``: map each ciphertext back into its bucket's value range.
 
     The bucket is the one with ``min_encrypted_value <= c < max_encrypted_value``,
-    the last one closed at its top.
+    the last one closed at its top.  Rounding can step one unit past the
+    bucket; with ``clamp`` the result is held inside the bucket's value range,
+    which matters when it is encrypted again under another key.
     """
     located = locate(df, cipher_col, key, "min_encrypted_value", bucket_col)
     cols = ["min_value", "max_value", "min_encrypted_value", "max_encrypted_value"]
@@ -173,8 +175,8 @@ def decrypt(df: DataFrame, key: DataFrame, cipher_col: str = "encrypted_value",
     outside = (c < F.col("_k_min_encrypted_value")) | (c > F.col("_k_max_encrypted_value"))
     dec = interpolate(c, F.col("_k_min_encrypted_value"), F.col("_k_max_encrypted_value"), F.col("_k_min_value"),
                       F.col("_k_max_value"))
-    # Rounding may step one unit past the bucket; the plaintext lies inside it.
-    dec = F.least(F.greatest(dec, F.col("_k_min_value")), F.col("_k_max_value"))
+    if clamp:
+        dec = F.least(F.greatest(dec, F.col("_k_min_value")), F.col("_k_max_value"))
     out = j.withColumn(out_col, F.when(~outside, dec))
     drop = [f"_k_{c}" for c in cols]
     if bucket_col == "_dbucket":

@@ -551,3 +551,10 @@ EXPORT_KEY_SQL = ORDERED_KEY_SQL + (
     "z * (q * min_value * min_value + min_value) AS minPredict, z * (q * max_value * max_value + max_value) "
     "AS maxPredict, min_plaintext AS minPlaintext, flat_min_value AS flatMinValue FROM ek"
 )
+
+# Ciphertexts of every kept row turned back into plaintext with the same key.
+DECRYPT_DATASET_SQL = ENCRYPT_DATASET_SQL.replace(" SELECT v.record_id, v.value,", " , enc AS (SELECT v.record_id, v.value,", 1) + (
+    ") SELECT enc.record_id, enc.encrypted_value, ek.min_value + ((enc.encrypted_value - ek.min_encrypted_value) "
+    "/ (ek.max_encrypted_value - ek.min_encrypted_value)) * (ek.max_value - ek.min_value) AS decrypted_value "
+    "FROM enc ASOF JOIN ek ON enc.encrypted_value >= ek.min_encrypted_value"
+)

@@ -193,7 +193,8 @@ def rolling_rekey_stream(stream: DataFrame, first_key: DataFrame, dataset: str,
             if list_names(spark, f"{root}/table/v={version}"):
                 old = spark.read.parquet(f"{root}/table/v={version}").drop("batch")
                 old = old.withColumn("dataset", F.lit(dataset))
-                have = decrypt(old.filter(F.col("encrypted_value").isNotNull()), key, "encrypted_value", "_p")
+                have = decrypt(old.filter(F.col("encrypted_value").isNotNull()), key, "encrypted_value", "_p",
+                               clamp=True)
                 # Rows the old key could not encrypt take their value from the feed itself.
                 feed_copy = seen.dropDuplicates(["record_id", "loaded_at"]).select(
                     "record_id", "loaded_at", F.col("value").alias("_p"))
