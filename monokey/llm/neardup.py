@@ -1,10 +1,10 @@
 """Near-duplicate texts: an exact Jaccard join of word shingles through a token-group matrix.
 
 Texts with equal shingle sets form a class and are compared once.  Two similar classes
-must share one of their rarest shingles, so only these are exchanged.  Classes that share
-one are partitioned into groups of bounded size.  The matrix lists which groups hold which
-shingle; a class visits the groups that hold one of its own.  There, the union of the
-group's shingles bounds the overlap with any member, and only classes that reach the
+must share several of their rarest shingles, so only these are exchanged.  Classes that
+share some are partitioned into groups of bounded size.  The matrix lists which groups hold
+which shingle; a class visits the groups that hold enough of its own.  There, the union of
+the group's shingles bounds the overlap with any member, and only classes that reach the
 bound are compared with the members.
 """
 
@@ -23,14 +23,17 @@ from monokey.llm.texts import stored
 
 #: Words of a shingle, and the least similarity in percent.
 SHINGLE, PERCENT = 5, 80
+#: Share of a class's shingles that is exchanged, rarest first, and the share of them that a similar class must
+#: have among its own: at least 0.077 for any two sizes that 80 percent similarity allows.
+RAREST, COMMON = 0.3, 0.07
 #: Members of a group, and visitors compared with them at once.
 MEMBERS, VISITORS = 256, 2048
 #: Frequent shingles that are put last; which ones only affects speed.
 FREQUENT, FREQUENT_FROM = 200_000, 20
 #: Shingles in which a task looks for frequent ones at once, and bytes hashed at once.
 LOOKED_AT, PIECE = 1_000_000, 1 << 18
-#: Ids that a join may send to every task.
-SENT_IDS = 2_000_000
+#: Rows that a join may send to every task.
+SENT_IDS = 1_000_000
 
 MASK, BASE = (1 << 64) - 1, 0x9E3779B97F4A7C15
 
@@ -139,7 +142,7 @@ def rarest_shingles(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                     if not n or (name := class_of(shingles)) in seen:
                         continue
                     seen.add(name)
-                    keep = n - -(-PERCENT * n // 100) + 1
+                    keep = int(RAREST * n) + 2
                     at = np.minimum(np.searchsorted(known, shingles), max(0, len(known) - 1))
                     common = known[at] == shingles if len(known) else np.zeros(n, bool)
                     last = shingles[common][np.argsort(rank[at[common]])] if common.any() else shingles[:0]
@@ -159,8 +162,8 @@ def rarest_shingles(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 def shared_shingles(rare: DataFrame) -> DataFrame:
     """Rows whose shingle is among the rarest of another class too, without repeats."""
     inside = Window.partitionBy("shingle").orderBy("class")
-    before, after = F.lag("class").over(inside), F.last("class").over(inside.rowsBetween(0, Window.unboundedFollowing))
-    rows = rare.withColumn("before", before).withColumn("last", after)
+    last = F.max("class").over(Window.partitionBy("shingle"))
+    rows = rare.withColumn("before", F.lag("class").over(inside)).withColumn("last", last)
     first = F.col("before").isNull() | (F.col("before") != F.col("class"))
     return rows.filter(first & (F.col("before").isNotNull() | (F.col("last") != F.col("class")))).drop("before", "last")
 
@@ -168,13 +171,15 @@ def shared_shingles(rare: DataFrame) -> DataFrame:
 def visits(shared: DataFrame) -> DataFrame:
     """(class, group, part, member): where each class is compared, with groups and visitors split to bounded sizes."""
     home = F.coalesce(F.min(F.when(F.col("common"), F.col("shingle"))), F.min("shingle"))
-    homes = shared.groupBy("class").agg(home.alias("home"))
+    enough = F.count("*") >= COMMON * F.first("n")
+    homes = shared.groupBy("class").agg(home.alias("home"), enough.alias("enough")).filter("enough").drop("enough")
     splits = homes.groupBy("home").agg(F.ceil(F.count("*") / MEMBERS).alias("splits"))
     members = homes.join(splits, "home").select("class", F.struct("home", F.pmod(F.xxhash64("class"), "splits").alias("split")).alias("group"))
     members = stored(members, "groups")
     matrix = shared.join(members, "class").groupBy("shingle", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     fits = (100 * F.col("most") >= PERCENT * F.col("n")) & (100 * F.col("n") >= PERCENT * F.col("least"))
-    visitors = stored(shared.join(matrix, "shingle").filter(fits).select("class", "group").distinct(), "visits")
+    meetings = shared.join(matrix, "shingle").filter(fits).groupBy("class", "group").agg(enough.alias("enough"))
+    visitors = stored(meetings.filter("enough").select("class", "group"), "visits")
     parts = visitors.groupBy("group").agg(F.count("*").alias("visitors"), F.ceil(F.count("*") / VISITORS).cast("int").alias("parts")).filter("visitors > 1")
     coming = visitors.join(parts, "group").select("class", "group", F.pmod(F.xxhash64("class", F.lit(1)), "parts").cast("int").alias("part"), F.lit(False).alias("member"))
     inside = members.join(parts, "group").select("class", "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("member"))
@@ -217,8 +222,8 @@ def linked(names: np.ndarray, sets: list[np.ndarray], member: np.ndarray) -> lis
     return links
 
 
-def compare(visited: DataFrame) -> DataFrame:
-    """Links (a, b) between classes from rows (group, part, member, class, shingles)."""
+def compare(visitors: DataFrame) -> DataFrame:
+    """Links (a, b) between classes from rows (home, split, part, member, class, shingles)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links() -> pa.RecordBatch:
@@ -240,21 +245,25 @@ def compare(visited: DataFrame) -> DataFrame:
             yield links()
 
     keys = ["home", "split", "part"]
-    rows = visited.select("group.*", "part", "member", "class", "shingles").repartition(*keys).sortWithinPartitions(*keys)
-    return rows.mapInArrow(run, "a bigint, b bigint")
+    return visitors.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a bigint, b bigint")
 
 
-def shingle_sets(texts: DataFrame) -> DataFrame:
-    """(class, shingles) of every text."""
+def send_sets(texts: DataFrame) -> DataFrame:
+    """A row (home, split, part, member, class, shingles) for every place in a text's ``places``."""
+    names = ["home", "split", "part", "member"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            for start in range(0, len(batch), 200):
-                sets = [shingler.shingles(t.as_py()) for t in batch.column(1).slice(start, 200)]
-                yield pa.RecordBatch.from_arrays([pa.array(map(class_of, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
+            for start in range(0, len(batch), 100):
+                part = batch.slice(start, 100)
+                sets = pa.array([shingler.shingles(t.as_py()) for t in part.column(0)], pa.list_(pa.int64()))
+                classes = pa.array([class_of(s.values.to_numpy()) for s in sets], pa.int64())
+                places, owner = part.column(1).flatten(), pa.array(np.repeat(np.arange(len(part)), part.column(1).value_lengths()))
+                yield pa.RecordBatch.from_arrays([*(places.field(n) for n in names), classes.take(owner), sets.take(owner)], [*names, "class", "shingles"])
 
-    return texts.mapInArrow(run, "class bigint, shingles array<bigint>")
+    schema = "home bigint, split bigint, part int, member boolean, class bigint, shingles array<bigint>"
+    return texts.select("text", "places").mapInArrow(run, schema)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -276,10 +285,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = stored(shared_shingles(rarest_shingles(texts, frequent)), "shared-shingles")
     visited = stored(visits(shared), "comparisons")
     chosen = stored(classes.join(visited.select("class").distinct(), "class").select("id", "class"), "compared")
-    ids = chosen.select("id").distinct()
-    small = chosen.count() <= SENT_IDS
-    sets = shingle_sets(texts.join(F.broadcast(ids) if small else ids, "id", "left_semi")).dropDuplicates(["class"])
-    links = stored(compare(visited.join(sets, "class")), "class-links")
+    place = F.struct("group.home", "group.split", "part", "member")
+    places = stored(visited.join(chosen, "class").groupBy("id").agg(F.collect_list(place).alias("places")), "places")
+    small = visited.count() <= SENT_IDS
+    links = stored(compare(send_sets(texts.join(F.broadcast(places) if small else places, "id"))), "class-links")
 
     named = lambda column: chosen.select(F.col("id").alias(f"id_{column}"), F.col("class").alias(column))
     groups = components(links.join(named("a"), "a").join(named("b"), "b").select("id_a", "id_b"))
