@@ -41,22 +41,26 @@ def tokens(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Each distinct word of all texts and its number of occurrences; the empty word counts the texts' ends."""
+def count_words(docs: DataFrame, learned: Column, text_col: str = "text") -> DataFrame:
+    """Each distinct word of all texts and its occurrences in those that are ``learned`` from, 0 if in none.
+
+    The empty word counts the texts' ends.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
         rows = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens(text.as_py()))
-                counts[b""] += 1
+            for text, learn in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                words = tokens(text.as_py())
+                words.append(b"")
+                counts.update(words if learn else dict.fromkeys(words, 0))
                 if len(counts) > KEPT:
                     yield rows()
                     counts.clear()
         yield rows()
 
-    texts = docs.select(F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(text_col).cast("binary").alias("text"), learned.alias("learned"))
     return texts.mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -147,65 +151,65 @@ class SuffixTree:
         return total
 
 
-def score_texts(docs: DataFrame, words: DataFrame, tree: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Scores of whole texts against word counts and a suffix tree learned from other texts.
+def word_chances(words: DataFrame, tree: DataFrame) -> DataFrame:
+    """Add ``own`` to (word, n): the log10 chance of each word, mixed from its frequency and its spelling."""
+    total, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
+    spelling = min(0.99, (once + 1) / (total + 1))
+    frequency = (1 - spelling) / max(1, total)
+    shared = words.sparkSession.sparkContext.broadcast(SuffixTree([tuple(r) for r in tree.collect()]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spelled = np.array([shared.value.log10(w) for w in batch.column(0).to_pylist()]) + math.log10(spelling)
+            often = np.log10(np.maximum(frequency * batch.column(1).to_numpy(), 1e-300))
+            own = np.logaddexp(spelled * math.log(10), often * math.log(10)) / math.log(10)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.where(often > -300, own, spelled))], ["word", "n", "own"])
+
+    return words.select("word", "n").mapInArrow(run, "word binary, n bigint, own double")
+
+
+def score_texts(docs: DataFrame, words: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Scores of whole texts from the words' counts and chances.
 
-    Returns the id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (word
-    frequencies with 0.1 added) and ``score`` (frequency and tree).  A null text counts as empty and
-    has its end as only token.  Rows that share an id are scored as one text with several ends.
+    ``words`` has (word, n, own) for every word of these texts, with n = 0 for those not
+    learned from.  Returns the id, ``n_tokens``, ``n_known``, ``train_tokens``,
+    ``base_score`` (word frequencies with 0.1 added) and ``score`` (the model).  A null text
+    counts as empty and has its end as only token.  Rows that share an id are scored as
+    one text with several ends.
     """
-    spark = docs.sparkSession
-    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once")).first()
-    spelling = min(0.99, (totals.once + 1) / (totals.n + 1))
-    frequency = (1 - spelling) / max(1, totals.n)
-    common = {bytes(r.word): r.n for r in words.filter(F.col("n") >= max(1, COMMON * totals.n)).collect()}
-    shared = spark.sparkContext.broadcast((common, {}, SuffixTree([tuple(r) for r in tree.collect()])))
+    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
+    often = words.filter(F.col("n") >= max(1, COMMON * totals.n)).collect()
+    shared = docs.sparkSession.sparkContext.broadcast({bytes(r.word): (math.log10(r.n + 0.1), r.own) for r in often})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, known, model = shared.value
+        common = shared.value
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
             for start in range(0, len(texts), 500):
                 at, rare, times, sums = [], [], [], []
                 for i, text in enumerate(texts.slice(start, 500), start):
-                    found = Counter(tokens(text.as_py()))
-                    found[b""] = 1
-                    n = n_known = 0
-                    base = score = 0.0
-                    for word, k in found.items():
-                        n += k
-                        if word in counts:
-                            if word not in known:
-                                own = frequency * counts[word] + spelling * 10 ** model.log10(word)
-                                known[word] = math.log10(counts[word] + 0.1), math.log10(own)
-                            log, own = known[word]
-                            n_known += k
-                            base += k * log
-                            score += k * own
-                        else:
-                            at.append(i)
-                            rare.append(word)
-                            times.append(k)
-                            sums.append((0, 0, 0.0, 0.0, model.log10(word)))
-                    # No word has a space: this row only carries the text's sums.
-                    at.append(i)
-                    rare.append(b" %d" % i)
-                    times.append(0)
-                    sums.append((n, n_known, base, score, 0.0))
-                columns = [pa.array(c, t) for c, t in zip(zip(*sums, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()), strict=True)]
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(at)), pa.array(rare, pa.binary()), pa.array(times, pa.int64()), *columns], ["id", "word", "k", "n_tokens", "n_known", "base", "score", "spelled"])
+                    words = tokens(text.as_py())
+                    words.append(b"")
+                    found = [common[w] for w in words if w in common]
+                    others = Counter([w for w in words if w not in common])
+                    # No word has a space: this row only carries the sums of the text's common words.
+                    rare += [*others.keys(), b" %d" % i]
+                    times += [*others.values(), 0]
+                    at += [i] * (len(others) + 1)
+                    sums += [(0, 0, 0.0, 0.0)] * len(others)
+                    sums.append((len(words), len(found), sum(f[0] for f in found), sum(f[1] for f in found)))
+                columns = [pa.array(c, t) for c, t in zip(zip(*sums, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)]
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(at)), pa.array(rare, pa.binary()), pa.array(times, pa.int64()), *columns], ["id", "word", "k", "n_tokens", "n_known", "base", "score"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    parts = source.mapInArrow(run, f"id {id_type}, word binary, k bigint, n_tokens bigint, n_known bigint, base double, score double, spelled double")
+    parts = source.mapInArrow(run, f"id {id_type}, word binary, k bigint, n_tokens bigint, n_known bigint, base double, score double")
     seen = F.coalesce("n", F.lit(0))
-    spelled = F.col("spelled") + math.log10(spelling)
-    chance = F.when(seen > 0, F.log10(frequency * seen + F.pow(F.lit(10.0), spelled))).otherwise(spelled)
     sums = parts.join(words, "word", "left").groupBy("id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(seen > 0, F.col("k")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + F.col("k") * F.log10(seen + 0.1)).alias("base"),
-        F.sum(F.col("score") + F.col("k") * chance).alias("score"),
+        F.sum(F.col("score") + F.col("k") * F.coalesce("own", F.lit(0.0))).alias("score"),
     )
     norm = math.log10(totals.n + 0.1 * (totals.v + 1))
     return sums.select(
@@ -218,6 +222,6 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Scores of all documents, learned from nine of ten by a hash of the id."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
-    words = stored(count_words(docs.filter(~held_out)), "word-counts")
-    scores = score_texts(docs, words, grow_tree(words))
+    words = stored(count_words(docs, ~held_out), "word-counts")
+    scores = score_texts(docs, stored(word_chances(words, grow_tree(words.filter("n > 0"))), "word-chances"))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
