@@ -82,8 +82,11 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(np.mean(estimates), 0.005, 0.98))
 
 
-def learn(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray | None:
-    """Weights from feature rows; None without at least two rows of both kinds."""
-    if min(len(positive), len(unlabelled)) < 2:
+def learn(positive: np.ndarray, unlabelled: np.ndarray, most: float = 0.98) -> np.ndarray | None:
+    """Weights from feature rows, with an estimated prior of ``most`` at the highest.
+
+    None without features or without at least two rows of both kinds.
+    """
+    if min(len(positive), len(unlabelled)) < 2 or not positive.shape[1]:
         return None
-    return fit(positive, unlabelled, estimate_prior(positive, unlabelled))
+    return fit(positive, unlabelled, min(most, estimate_prior(positive, unlabelled)))

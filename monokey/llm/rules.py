@@ -18,10 +18,10 @@ from monokey.llm.texts import stored
 WHITE = r"[ \t\n\x0B\f\r]+"
 #: Measures that the rules compare with a cutoff, each between 0 and 1 or a few.
 MEASURES = {
-    "symbols": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "shouts": F.col("n_shouts") / F.greatest("n_words", F.lit(1)),
-    "repeats": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "same_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
+    "symbols": "n_symbols / greatest(word_chars, 1)",
+    "shouts": "n_shouts / greatest(n_words, 1)",
+    "repeats": "n_repeat_words / greatest(n_words, 1)",
+    "same_lines": "n_dup_lines / greatest(n_lines, 1)",
 }
 CUTOFFS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.8)
 #: Upper word counts of the length classes; the last class is open.
@@ -105,7 +105,7 @@ def at_most(k: Column, n: Column, share: float) -> Column:
 def safe_cutoffs(good: DataFrame, rejected: float = REJECTED, error: float = ERROR) -> DataFrame:
     """For each length class the lowest cutoff of each measure that passes its test, null if none does."""
     tests = (len(CLASSES) + 1) * len(MEASURES) * len(CUTOFFS)
-    over = [F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff"), F.count_if(v > c).alias("k")) for m, v in MEASURES.items() for c in CUTOFFS]
+    over = [F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff"), F.count_if(F.expr(v) > c).alias("k")) for m, v in MEASURES.items() for c in CUTOFFS]
     counts = good.groupBy(length_class().alias("class")).agg(F.count("*").alias("n"), F.array(*over).alias("over")).select("class", "n", F.inline("over"))
     share = rejected / len(MEASURES)
     passed = (F.col("k") < share * F.col("n")) & (at_most(F.col("k"), F.col("n"), share) <= F.log(F.lit(error / tests)))
@@ -120,7 +120,7 @@ def apply_rules(stats: DataFrame, cutoffs: DataFrame) -> DataFrame:
     have one row for each length class.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    fine = [F.coalesce(value <= F.col(f"most_{m}"), F.lit(True)) for m, value in MEASURES.items()]
+    fine = [F.coalesce(F.expr(value) <= F.col(f"most_{m}"), F.lit(True)) for m, value in MEASURES.items()]
     rows = stats.withColumn("class", length_class()).join(F.broadcast(cutoffs), "class", "left")
     kept = ~failed
     for rule in fine:

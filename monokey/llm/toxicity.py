@@ -15,6 +15,8 @@ from monokey.llm.texts import ALNUM, map_texts
 VOCABULARY = 600
 #: Standard errors by which a word's toxic texts must exceed the number expected from unlabelled ones.
 LIFT = 4.0
+#: Highest share of toxic texts that few examples may suggest.
+MOST_TOXIC = 0.25
 
 
 def distinct_words(text: bytes | None) -> set[bytes]:
@@ -58,7 +60,7 @@ def learn_weights(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> d
     for i, r in enumerate(rows):
         x[i, r.found] = 1
     positive = np.array([r.positive for r in rows], bool)
-    weights = pu.learn(x[positive], x[~positive])
+    weights = pu.learn(x[positive], x[~positive], MOST_TOXIC)
     return {b"": -10.0} if weights is None else dict(zip([*words, b""], map(float, weights), strict=True))
 
 
