@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from monokey.llm.texts import map_texts
 
 #: Encodings of distinct words kept by a task; beyond it the task starts over with an empty store.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 #: The vocabulary's split pattern for lower-cased ASCII text.
 ASCII_WORDS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 NO_RANK = 2**62
@@ -215,18 +215,17 @@ def encode(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "
 
         def apply(texts: list[bytes | None]) -> list:
             counts, ids, decoded = [], [], []
-            for start in range(0, len(texts), 1000):
-                split = [(t or b"").split() for t in texts[start : start + 1000]]
-                if len(known) > KEPT_WORDS:
-                    known.clear()
-                new = set().union(*split).difference(known)
-                known.update(bpe.encode_chunks(list(new)))
-                for chunks in split:
-                    found = [known[c] for c in chunks]
-                    data, text = b"".join([f[0] for f in found]), b"".join([f[1] for f in found])[:-1]
-                    counts.append(len(data) // 4)
-                    ids.append(digest(data) if digests else data)
-                    decoded.append(digest(text) if digests else text.decode())
+            split = [(t or b"").split() for t in texts]
+            if len(known) > KEPT_WORDS:
+                known.clear()
+            new = set().union(*split).difference(known)
+            known.update(bpe.encode_chunks(list(new)))
+            for chunks in split:
+                found = [known[c] for c in chunks]
+                data, text = b"".join([f[0] for f in found]), b"".join([f[1] for f in found])[:-1]
+                counts.append(len(data) // 4)
+                ids.append(digest(data) if digests else data)
+                decoded.append(digest(text) if digests else text.decode())
             return [counts, ids, decoded]
 
         return apply

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monokey.llm.texts import ALNUM, stored
+from monokey.llm.texts import ALNUM, AT_ONCE, stored
 
 #: Words of a window.
 WINDOW = 13
@@ -104,7 +104,7 @@ def overlaps(
 
         def run(batches, shared=shared, last=k == passes - 1):
             tables = searches(shared.value, length)
-            for batch in batches:
+            for batch in (b.slice(start, AT_ONCE) for b in batches for start in range(0, len(b), AT_ONCE)):
                 hits, items = [], []
                 for text, hit, named in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
                     words = words_of(text)

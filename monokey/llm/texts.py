@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from monokey.operators.store import scratch_store
 
+#: Texts that a task turns into Python objects at once.
+AT_ONCE = 1000
 #: A-Z to a-z on UTF-8 bytes; other bytes stay.
 LOWER = bytes(range(256)).lower()
 #: Lower-cases A-Z and turns every other ASCII byte that is not a letter or digit into a space.
@@ -38,9 +40,11 @@ def map_texts(
 
         fields, apply = to_arrow_schema(out), make()
         for batch in batches:
-            columns = apply(batch.column(1).to_pylist())
-            arrays = [pa.array(c, type=f.type) for c, f in zip(columns, list(fields)[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(fields[0].type), *arrays], schema=fields)
+            for start in range(0, len(batch), AT_ONCE):
+                part = batch.slice(start, AT_ONCE)
+                columns = apply(part.column(1).to_pylist())
+                arrays = [pa.array(c, type=f.type) for c, f in zip(columns, list(fields)[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0).cast(fields[0].type), *arrays], schema=fields)
 
     return source.mapInArrow(run, out).withColumnRenamed("id", id_col)
 
