@@ -27,11 +27,6 @@ def clean_values(raw: DataFrame, value_col: str = "value", keep: tuple[str, ...]
     return raw.select(*keep, v.alias("value")).filter(F.col("value").isNotNull())
 
 
-def clean_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Kept values of every dataset of a feed: ``(dataset, *keep, value)``."""
-    return clean_values(feed, "value", ("dataset", *keep))
-
-
 def quarantine(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Rows whose value cannot enter a key, each with its reason; value unchanged."""
     return raw.withColumn("reason", reject_reason(F.col(value_col))).filter(F.col("reason").isNotNull())

@@ -48,9 +48,6 @@ def _compat_for(spark, tables_dir, dataset, threshold):
     rows = dataset_rows(spark, tables_dir, dataset)
     kb = key_for(rows, threshold)
     sc = scaled(kb)
-    b = sc.count()
-    if b > MAX_COMPAT_BUCKETS:
-        raise CompatKeyError(f"{dataset}: {b} buckets, more than {MAX_COMPAT_BUCKETS} for a compat key")
     lists = kb.store.save("compat-lists", compat_lists(sc))
     prob = compat_problems(lists).first()
     if prob["misses"] or prob["null_z"]:
@@ -93,12 +90,16 @@ def flatten_values(spark: SparkSession, tables_dir: str, dataset: str = DATASET,
     return flat.select("bucket_id", "bound", "x", "remainder", "remainder_q", "remainder_z", "flat")
 
 
+def write_compat_key(key: DataFrame, path: str) -> None:
+    """Write one dataset's compat key file, with the list of all bucket values on every row."""
+    write_key_file(key.join(F.broadcast(bucket_value_list(key)), "dataset"), path)
+
+
 def build_key_compat(spark: SparkSession, tables_dir: str, dataset: str = DATASET, threshold: int = THRESHOLD,
                      out_dir: str | None = None) -> DataFrame:
     """The whole compat key job: raw values in, the 20-column compat key out and written."""
     _, _, _, _, key = _compat_for(spark, tables_dir, dataset, threshold)
-    with_list = key.join(F.broadcast(bucket_value_list(key)), "dataset")
-    write_key_file(with_list, out_dir or work_dir(spark, "compat-key"))
+    write_compat_key(key, out_dir or work_dir(spark, "compat-key"))
     return key.select(*COMPAT_COLUMNS)
 
 
@@ -106,9 +107,8 @@ def export_compat_key(spark: SparkSession, tables_dir: str, dataset: str = DATAS
                       out_dir: str | None = None) -> DataFrame:
     """Write the compat key file and read its list cells back as numbers."""
     _, _, _, _, key = _compat_for(spark, tables_dir, dataset, threshold)
-    with_list = key.join(F.broadcast(bucket_value_list(key)), "dataset")
     path = out_dir or work_dir(spark, "compat-key")
-    write_key_file(with_list, path)
+    write_compat_key(key, path)
     back = read_key_file(spark, path)
     return back.select(
         F.col("bucketId").alias("bucket_id"),

@@ -7,6 +7,8 @@ partitioning on ``(dataset, value)``, never as one group per dataset.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from monokey.operators.keys import build_keys, encrypt
 from monokey.operators.points import quarantine
 from monokey.operators.store import FolderStore, list_names
 from monokey.plans.common import dataset_rows, feed, key_for, keys_for, kept_rows, scaled
+from monokey.plans.compatjobs import write_compat_key
 from monokey.plans.keyjobs import count_in_buckets
 from monokey.session import work_dir
 from monokey.sources.feed import load_table
@@ -168,7 +171,7 @@ def run_key_requests(spark: SparkSession, tables_dir: str, out_root: str | None
         lists = kb.store.save("compat-lists", compat_lists(sc))
         compat_ok = compat_problems(lists).filter((F.col("misses") == 0) & (F.col("null_z") == 0)).select("dataset")
         ckey = kb.store.save("compat-key", compat_key(sc, lists))
-    info = valid.select("request_id", "_name", "mode_used", "output_path") \
+    info = valid.select("request_id", "requested_at", "_name", "mode_used", "output_path") \
         .join(kb.summary.select(F.col("dataset").alias("_name"), "points"), "_name", "left") \
         .join(sizes.withColumnRenamed("dataset", "_name"), "_name", "left") \
         .join(compat_ok.withColumn("_cok", F.lit(True)).withColumnRenamed("dataset", "_name"), "_name", "left")
@@ -179,12 +182,19 @@ def run_key_requests(spark: SparkSession, tables_dir: str, out_root: str | None
         .otherwise(F.lit("built"))
     )
     info = info.withColumn("_built", built).cache()
-    for req_row in info.filter(F.col("_built") == "built").select("_name", "mode_used", "output_path").collect():
-        src = ckey if req_row["mode_used"] == "compat" else kb.key
-        one = src.filter(F.col("dataset") == F.lit(req_row["_name"]))
-        write_key_file(one, f"{root}/{req_row['output_path'].lstrip('/')}")
+    failed = []
+    for req_row in info.filter(F.col("_built") == "built").orderBy("requested_at", "request_id").collect():
+        compat = req_row["mode_used"] == "compat"
+        one = (ckey if compat else kb.key).filter(F.col("dataset") == F.lit(req_row["_name"]))
+        write = write_compat_key if compat else write_key_file
+        try:
+            write(one, f"{root}/{req_row['output_path'].lstrip('/')}")
+        except Exception:
+            # One request's folder may be unwritable; the others are still built.
+            logging.getLogger(__name__).exception("key request %s could not be written", req_row["request_id"])
+            failed.append(req_row["request_id"])
     out = out.join(info.select("request_id", "_built", "buckets"), "request_id", "left")
-    final = F.coalesce(F.col("_status"), F.col("_built"))
+    final = F.when(F.col("request_id").isin(failed), F.lit("write_failed")).otherwise(F.coalesce(F.col("_status"), F.col("_built")))
     return out.select("request_id", final.alias("status"), "mode_used",
                       F.when(final == "built", F.col("buckets")).cast("int").alias("buckets"))
 

@@ -36,7 +36,8 @@ def read_feed(spark: SparkSession, path: str | list[str], fmt: str | None = None
 
     CSV is read with its header and every column as text.  Known bookkeeping
     columns (record id, line number, timestamps) are then cast to their types;
-    ``value`` always stays text.
+    ``value`` always stays text.  Quoted cells may hold line breaks and doubled
+    quotes, so one CSV file is one split: deliver large feeds as several files.
     """
     paths = [path] if isinstance(path, str) else list(path)
     fmt = fmt or ("parquet" if all(_is_parquet(p) for p in paths) else "csv")
@@ -47,7 +48,8 @@ def read_feed(spark: SparkSession, path: str | list[str], fmt: str | None = None
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(paths)
