@@ -243,8 +243,7 @@ def decrypt_compat_dataset(spark: SparkSession, tables_dir: str, dataset: str =
     hi = F.greatest("min_encrypted_value", "max_encrypted_value")
     iv = key.select("dataset", "bucket_id", "min_value", "max_value", "min_encrypted_value", "max_encrypted_value",
                     lo.alias("_lo"), hi.alias("_hi"))
-    # Compat keys have at most MAX_COMPAT_BUCKETS rows, so the interval table is broadcast.
-    cand = distinct.join(F.broadcast(iv), (distinct["dataset"] == iv["dataset"])
+    cand = distinct.join(iv, (distinct["dataset"] == iv["dataset"])
                          & (F.col("encrypted_value") >= F.col("_lo")) & (F.col("encrypted_value") <= F.col("_hi")))
     dec = interpolate(F.col("encrypted_value"), F.col("min_encrypted_value"), F.col("max_encrypted_value"),
                       F.col("min_value"), F.col("max_value"))
