@@ -1,6 +1,7 @@
-"""Language-model scores from a probabilistic suffix tree over the letters of words.
+"""Language-model scores from a probabilistic suffix tree over words and their letters.
 
-The tree's states are endings of what was read so far within a word, up to DEPTH bytes.
+Among words, the longest state is the word before, where that is a context of its own.
+Within a word, states are endings of what was read so far, up to DEPTH bytes.
 A longer ending becomes a state only if it is frequent and its next-letter distribution
 diverges from that of the ending one byte shorter.  Each letter is predicted from the
 longest state that fits; distributions are smoothed with those of shorter endings.
@@ -16,9 +17,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +33,12 @@ DEPTH = 5
 STATE_SHARE, DIVERGENCE = 2e-6, 0.01
 #: Weight of the shorter state's distribution, in letters.
 SMOOTHING = 2.0
-#: Words with at least this share of all tokens are sent to every task: a million words at most.
+#: Words and pairs of words with at least this share of all tokens are sent to every task: a million of each at most.
 COMMON = 1e-6
+#: Taken off each pair's count for pairs not seen.
+PAIR_DISCOUNT = 0.5
+#: Pairs that a task holds before it counts them.
+PAIRS_AT_ONCE = 4_000_000
 #: Entries that a task keeps of its counters and letter chances.
 KEPT = 300_000
 
@@ -168,8 +175,90 @@ def word_chances(words: DataFrame, tree: DataFrame) -> DataFrame:
     return words.select("word", "n").mapInArrow(run, "word binary, n bigint, own double")
 
 
-def score_texts(docs: DataFrame, words: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Scores of whole texts from the words' counts and chances.
+class Contexts:
+    """Chances of common words after the common word before them.
+
+    ``words`` has (word, n, own) of the common words, ``pairs`` (pair, n) of frequent pairs
+    of them, where ``pair`` is the first word's place times the number of words plus the
+    second's.  A word is a context of its own only if what follows it diverges from the
+    words' own chances.  After a context, words that no pair names share what the pairs
+    leave, in proportion to their own chances; the sum over all words stays 1.
+    """
+
+    def __init__(self, words: pa.Table, pairs: pa.Table | None = None):
+        self.place = {w: i for i, w in enumerate(words["word"].to_pylist())}
+        counts, self.own = words["n"].to_numpy(), words["own"].to_numpy()
+        self.base, size = np.log10(counts + 0.1), len(counts)
+        self.pairs, self.gain, self.rest = np.zeros(0, np.int64), np.zeros(0), np.zeros(size)
+        if pairs is None or not len(pairs):
+            return
+        keys, n = pairs["pair"].to_numpy(), pairs["n"].to_numpy() - PAIR_DISCOUNT
+        keys, n = keys[order := np.argsort(keys)], n[order]
+        first, own = keys // size, 10 ** self.own[keys % size]
+        total = lambda of_pairs: np.bincount(first, of_pairs, size)
+        left = 1 - total(n) / counts
+        chance = n / counts[first] + left[first] * own
+        gain = np.log10(chance / own)
+        diverges = (total(chance * gain) + left * (1 - total(own)) * np.log10(left)) * math.log(10) >= DIVERGENCE
+        self.rest = np.where(diverges, np.log10(left), 0.0)
+        self.pairs, self.gain = keys[diverges[first]], gain[diverges[first]]
+
+    def places(self, words: list[bytes]) -> np.ndarray:
+        """Each word's place among the common ones, -1 for others."""
+        return np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+
+    def gains(self, at: np.ndarray) -> np.ndarray:
+        """What the word before adds to the log10 chance of each word but the first."""
+        before, after = at[:-1], at[1:]
+        gains = np.where(before >= 0, self.rest[before], 0.0) if len(self.rest) else np.zeros(len(before))
+        if len(self.pairs):
+            keys = np.where((before >= 0) & (after >= 0), before * len(self.place) + after, -1)
+            spot = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+            gains = np.where(self.pairs[spot] == keys, self.gain[spot], gains)
+        return gains
+
+
+def with_ends(text: bytes | None) -> list[bytes]:
+    """The text's words between two empty ones, for its start and its end."""
+    return [b"", *tokens(text), b""]
+
+
+def count_pairs(docs: DataFrame, common: Broadcast, text_col: str = "text") -> DataFrame:
+    """(pair, n): how often one common word follows another in all texts, coded as in ``Contexts``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, waiting = [np.zeros(0, np.int64)], 0
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(np.concatenate(found), return_counts=True))), ["pair", "n"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                at = common.value.places(with_ends(text.as_py()))
+                found.append((at[:-1] * len(common.value.place) + at[1:])[(at[:-1] >= 0) & (at[1:] >= 0)])
+                waiting += len(at)
+                if waiting > PAIRS_AT_ONCE:
+                    yield rows()
+                    found, waiting = [np.zeros(0, np.int64)], 0
+        yield rows()
+
+    return docs.select(F.col(text_col).cast("binary")).mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def learn_contexts(docs: DataFrame, words: DataFrame, text_col: str = "text") -> Contexts:
+    """Contexts from the texts that ``words`` (word, n, own) was counted in.
+
+    A pair is no more frequent than its words, so pairs of common words are all that can
+    reach the least share; both tables have at most ``1 / COMMON`` rows.
+    """
+    least = COMMON * words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = words.filter(F.col("n") >= max(1, least)).select("word", "n", "own").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(Contexts(common))
+    return Contexts(common, count_pairs(docs, shared, text_col).filter(F.col("n") >= max(2, least)).toArrow())
+
+
+def score_texts(docs: DataFrame, words: DataFrame, contexts: Contexts, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Scores of whole texts from the words' counts and chances, and their contexts.
 
     ``words`` has (word, n, own) for every word of these texts, with n = 0 for those not
     learned from.  Returns the id, ``n_tokens``, ``n_known``, ``train_tokens``,
@@ -178,26 +267,26 @@ def score_texts(docs: DataFrame, words: DataFrame, id_col: str = "doc_id", text_
     one text with several ends.
     """
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
-    often = words.filter(F.col("n") >= max(1, COMMON * totals.n)).collect()
-    shared = docs.sparkSession.sparkContext.broadcast({bytes(r.word): (math.log10(r.n + 0.1), r.own) for r in often})
+    shared = docs.sparkSession.sparkContext.broadcast(contexts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
+        known = shared.value
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
             for start in range(0, len(texts), 500):
                 at, rare, times, sums = [], [], [], []
                 for i, text in enumerate(texts.slice(start, 500), start):
-                    words = tokens(text.as_py())
-                    words.append(b"")
-                    found = [common[w] for w in words if w in common]
-                    others = Counter([w for w in words if w not in common])
+                    words = with_ends(text.as_py())
+                    places = known.places(words)
+                    gain, places = known.gains(places).sum(), places[1:]
+                    found = places[places >= 0]
+                    others = Counter([words[k] for k in (np.flatnonzero(places < 0) + 1).tolist()])
                     # No word has a space: this row only carries the sums of the text's common words.
                     rare += [*others.keys(), b" %d" % i]
                     times += [*others.values(), 0]
                     at += [i] * (len(others) + 1)
                     sums += [(0, 0, 0.0, 0.0)] * len(others)
-                    sums.append((len(words), len(found), sum(f[0] for f in found), sum(f[1] for f in found)))
+                    sums.append((len(places), len(found), known.base[found].sum(), known.own[found].sum() + gain))
                 columns = [pa.array(c, t) for c, t in zip(zip(*sums, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)]
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(at)), pa.array(rare, pa.binary()), pa.array(times, pa.int64()), *columns], ["id", "word", "k", "n_tokens", "n_known", "base", "score"])
 
@@ -223,5 +312,6 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     words = stored(count_words(docs, ~held_out), "word-counts")
-    scores = score_texts(docs, stored(word_chances(words, grow_tree(words.filter("n > 0"))), "word-chances"))
+    chances = stored(word_chances(words, grow_tree(words.filter("n > 0"))), "word-chances")
+    scores = score_texts(docs, chances, learn_contexts(docs.filter(~held_out), chances))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def test_empty_tables(spark, docs):
     chances = suffixtree.word_chances(counted, suffixtree.grow_tree(counted))
     results = [
         pii.personal_data(none), pii.redact(none), decontaminate.overlaps(none, tests), neardup.near_duplicates(none),
-        suffixtree.score_texts(none, chances), rules.measure(none), bpe.encode(none, bpe.tokenizer_spec()),
+        suffixtree.score_texts(none, chances, suffixtree.learn_contexts(none, chances)), rules.measure(none), bpe.encode(none, bpe.tokenizer_spec()),
     ]
     assert [df.count() for df in results] == [0] * len(results)
 
@@ -141,7 +142,9 @@ def test_suffix_tree_scores(docs, texts):
     learned = F.col("doc_id") % 3 != 0
     counts = suffixtree.count_words(docs, learned)
     tree = suffixtree.grow_tree(counts.filter("n > 0"))
-    found = by_id(suffixtree.score_texts(docs, suffixtree.word_chances(counts, tree)))
+    chances = suffixtree.word_chances(counts, tree)
+    contexts = suffixtree.learn_contexts(docs.filter(learned), chances)
+    found = by_id(suffixtree.score_texts(docs, chances, contexts))
     ends = {i: [*words(t), ""] for i, t in texts.items()}
     c = Counter(w for i, ws in ends.items() if i % 3 for w in ws)
     total = sum(c.values())
@@ -149,6 +152,13 @@ def test_suffix_tree_scores(docs, texts):
         base = sum(math.log10((c[w] + 0.1) / (total + 0.1 * (len(c) + 1))) for w in ws)
         assert (found[i].n_tokens, found[i].n_known) == (len(ws), sum(c[w] > 0 for w in ws))
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
+    # After any word, pairs and what they leave for other words sum to 1.
+    size, own = len(contexts.place), 10**contexts.own
+    assert len(contexts.pairs)
+    for place in range(size):
+        after = np.array([contexts.gains(np.array([place, k]))[0] for k in range(size)])
+        unknown = (1 - own.sum()) * 10 ** contexts.rest[place]
+        assert (own * 10**after).sum() + unknown == pytest.approx(1)
     # After any ending, the chances of all letters sum to 1.
     model = suffixtree.SuffixTree([tuple(r) for r in tree.collect()])
     for ending in (b"", b" ", b" th", b"zz"):
