@@ -1,10 +1,9 @@
 """Durable storage for the intermediate tables of iterative jobs.
 
 Iterative jobs (the split tree grows one level per pass) cut their lineage
-after every pass.  ``CheckpointStore`` uses reliable checkpoints in the
-session's checkpoint folder.  ``FolderStore`` writes each table as Parquet
-under a state folder the caller names, so that an interrupted job can be
-started again and resume after its last completed pass.
+after every pass.  ``FolderStore`` writes each table as Parquet under a state
+folder the caller names, so that an interrupted job can be started again and
+resume after its last completed pass.
 """
 
 from __future__ import annotations
@@ -41,34 +40,6 @@ def data_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return [f"{folder.rstrip('/')}/{n}" for n in list_names(spark, folder) if n.endswith(suffix)]
 
 
-class CheckpointStore:
-    """Cuts lineage with reliable checkpoints; nothing survives the session.
-
-    Kept for callers that prefer Spark-managed checkpoint files.  Note that a
-    reliable checkpoint computes its input twice unless it is persisted, so
-    the input is persisted around the checkpoint.
-    """
-
-    resumable = False
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        checkpoint_dir(spark)
-
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        df = df.persist()
-        try:
-            return df.checkpoint(eager=True)
-        finally:
-            df.unpersist()
-
-    def has(self, name: str) -> bool:
-        return False
-
-    def load(self, name: str) -> DataFrame:
-        raise KeyError(name)
-
-
 class FolderStore:
     """Writes each table as Parquet under a state folder; a table counts as
     saved only once its write committed (the committer's ``_SUCCESS`` marker)."""

@@ -12,10 +12,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monokey.functions.numerals import kept_value, stripped
+from monokey.functions.numerals import kept_value, reject_reason, stripped
 from monokey.operators.compat import MAX_COMPAT_BUCKETS, compat_key, compat_lists, compat_problems
 from monokey.operators.keys import build_keys, encrypt
-from monokey.operators.points import quarantine
 from monokey.operators.store import FolderStore, list_names
 from monokey.plans.common import dataset_rows, feed, key_for, keys_for, kept_rows, scaled
 from monokey.plans.compatjobs import write_compat_key
@@ -46,12 +45,15 @@ def dedupe_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_values(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every raw row whose value cannot enter a key, with the reason, written to its own table."""
-    m = feed(spark, tables_dir).select("record_id", "dataset", "loaded_at", "value")
-    q = quarantine(m)
+    """Every raw row whose value cannot enter a key, with the reason.
+
+    One job writes all rows unchanged: those set aside under ``rejected=true``, the
+    others under ``rejected=false``, where later jobs read them.
+    """
     path = out_dir or work_dir(spark, "quarantine")
-    q.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    marked = feed(spark, tables_dir).withColumn("reason", reject_reason(F.col("value")))
+    marked.withColumn("rejected", F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("rejected").parquet(path)
+    return spark.read.parquet(path).filter("rejected = 'true'").select("record_id", "dataset", "loaded_at", "value", "reason")
 
 
 def dataset_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +214,7 @@ def write_encrypted_partitions(spark: SparkSession, tables_dir: str, threshold:
     enc = encrypt(rows.join(F.broadcast(kb.keyable().select("dataset")), "dataset", "left_semi"), kb.key)
     enc = enc.select("dataset", "record_id", "loaded_at", "encrypted_value")
     total = kb.keyable().agg(F.sum("rows")).first()[0] or 0
-    parts = max(1, -(-int(total) // files_per_task_rows))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-int(total) // files_per_task_rows))
     path = out_dir or work_dir(spark, "encrypted")
     enc.repartitionByRange(parts, "dataset", "encrypted_value").sortWithinPartitions("dataset", "encrypted_value") \
         .write.mode("overwrite").partitionBy("dataset").parquet(path)
@@ -239,24 +241,23 @@ def upsert_encrypted_measurements(spark: SparkSession, tables_dir: str, dataset:
                                   cut: str = CUT) -> DataFrame:
     """Keep an encrypted table of the current version of every record of one dataset.
 
-    The feed is merged in two batches (loaded before and after ``cut``), and
-    the second batch is applied twice to show the merge is idempotent.  Each
-    merge writes a new version of the target table.
+    The feed is merged in two batches, loaded before and after ``cut``.  Each
+    merge writes a new version of the target table.  Called again with the same
+    ``out_dir``, the job goes on from the newest whole version, under the key
+    stored beside it; values outside that key have no ciphertext.
     """
     raw = feed(spark, tables_dir).filter(F.col("dataset") == F.lit(dataset))
-    rows = kept_rows(raw)
-    key = key_for(rows, threshold).key
+    store = FolderStore(spark, f"{(out_dir or work_dir(spark, 'upsert')).rstrip('/')}/{dataset}")
+    key = store.load("key") if store.has("key") else store.save("key", key_for(kept_rows(raw), threshold).key)
     staged = raw.select("dataset", "record_id", "loaded_at", kept_value(F.col("value")).alias("value"))
     enc = encrypt(staged, key).select("record_id", "loaded_at", "value", "encrypted_value")
-    root = (out_dir or work_dir(spark, "upsert")).rstrip("/")
     c = F.to_timestamp_ntz(F.lit(cut))
-    batches = [enc.filter(F.col("loaded_at") < c), enc.filter(F.col("loaded_at") >= c),
-               enc.filter(F.col("loaded_at") >= c)]
-    target = None
-    for version, b in enumerate(batches):
-        merged = merge_latest(target, b)
-        merged.write.mode("overwrite").parquet(f"{root}/v{version}")
-        target = spark.read.parquet(f"{root}/v{version}")
+    whole = [int(n[1:]) for n in list_names(spark, store.folder) if n[1:].isdigit() and store.has(n)]
+    version = max(whole, default=-1)
+    target = store.load(f"v{version}") if whole else None
+    for batch in (enc.filter(F.col("loaded_at") < c), enc.filter(F.col("loaded_at") >= c)):
+        version += 1
+        target = store.save(f"v{version}", merge_latest(target, batch))
     return target.select("record_id", "loaded_at", "value", "encrypted_value")
 
 
@@ -264,22 +265,22 @@ def incremental_bucket_counts(spark: SparkSession, tables_dir: str, dataset: str
                               threshold: int = THRESHOLD, cut: str = CUT, out_dir: str | None = None) -> DataFrame:
     """Fold rows loaded after ``cut`` into a snapshot key's bucket counts without refitting.
 
-    The stored table records the cut it has absorbed, so running again with
-    the same cut returns the stored counts unchanged.
+    Keys and counts are stored by dataset, threshold and cut, so running again
+    with the same ones returns the stored counts unchanged.
     """
     rows = dataset_rows(spark, tables_dir, dataset)
     c = F.to_timestamp_ntz(F.lit(cut))
-    key = key_for(rows.filter(F.col("loaded_at") < c), threshold).key
     path = (out_dir or work_dir(spark, "bucket-counts")).rstrip("/")
-    store = FolderStore(spark, path)
-    name = "cut=" + cut.replace(" ", "T").replace(":", "")
+    store = FolderStore(spark, f"{path}/{dataset}/t{threshold}-{cut.replace(' ', 'T').replace(':', '')}")
+    name = "counts"
     if not store.has(name):
+        early = rows.filter(F.col("loaded_at") < c)
+        key = store.load("key") if store.has("key") else store.save("key", key_for(early, threshold).key)
         added = count_in_buckets(rows.filter(F.col("loaded_at") >= c), key).filter(F.col("bucket_id").isNotNull())
         t = key.select("dataset", "bucket_id", F.col("n").alias("n_before")).join(
             added.withColumnRenamed("n", "n_added"), ["dataset", "bucket_id"], "left")
         t = t.select("bucket_id", "n_before", F.coalesce("n_added", F.lit(0)).cast("bigint").alias("n_added"))
         store.save(name, t.withColumn("n_after", F.col("n_before") + F.col("n_added")))
-    assert name in list_names(spark, path)
     return store.load(name)
 
 

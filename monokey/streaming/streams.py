@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from monokey.functions.numerals import kept_value
 from monokey.operators.keys import decrypt, encrypt
+from monokey.operators.store import FolderStore, list_names, path_exists
 from monokey.plans.keyjobs import count_in_buckets
 
 
@@ -30,10 +31,15 @@ def feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
 def event_time(col: str) -> F.Column:
     """A wall-clock timestamp column as the ``timestamp`` type watermarks need.
 
-    Feed times carry no zone; the cast reads them in the session time zone,
-    and results are cast back the same way, so a UTC session keeps them as is.
+    Feed times carry no zone; they are read as UTC whatever the session's time zone,
+    so that no hour is lost or doubled where clocks change.
     """
-    return F.col(col).cast("timestamp")
+    return F.concat(F.col(col).cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def wall_clock(time: F.Column) -> F.Column:
+    """The inverse of ``event_time``, to the second."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(time))
 
 
 def kept_stream(stream: DataFrame, dataset: str, keep=("record_id", "loaded_at")) -> DataFrame:
@@ -133,7 +139,7 @@ def hourly_max_stream(stream: DataFrame, key: DataFrame, dataset: str, sink: str
     enc = enc.withColumn("_ot", event_time("observed_at"))
     agg = enc.withWatermark("_ot", lateness).groupBy(F.window("_ot", "1 hour")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("encrypted_value").alias("max_encrypted"))
-    out = agg.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "rows", "max_encrypted")
+    out = agg.select(wall_clock(F.col("window.start")).alias("window_start"), "rows", "max_encrypted")
     w = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     run_available(w.foreachBatch(_epoch_writer(sink)))
 
@@ -156,27 +162,22 @@ def rolling_rekey_stream(stream: DataFrame, first_key: DataFrame, dataset: str,
     loaded_at, value``), the
     stored ciphertexts are moved to it (decrypted and re-encrypted inside the
     tasks, never written as plaintext), and the batch is encrypted with it.
-    Keys, table versions and a per-batch log live under ``state_dir``; every
-    write of a batch is keyed by its batch id, so a replayed batch rewrites
-    the same folders.
+    Keys, table versions and a per-batch log live under ``state_dir``.  A batch
+    and the key it brings count only once its log entry is written, which comes
+    last; every write is keyed by the batch id, so a replayed batch rewrites the
+    same folders.
     """
     from monokey.operators.keys import build_keys
-    from monokey.operators.store import list_names
 
     root = state_dir.rstrip("/")
     spark = stream.sparkSession
-    if not list_names(spark, f"{root}/keys"):
+    if not path_exists(spark, f"{root}/keys/v=0/_SUCCESS"):
         first_key.write.mode("overwrite").parquet(f"{root}/keys/v=0")
 
-    def current_version() -> int:
-        names = [n for n in list_names(spark, f"{root}/keys") if n.startswith("v=")]
-        return max(int(n[2:]) for n in names)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = current_version()
+        version = logged_key_version(spark, root)
         marker = f"{root}/log/batch={batch_id}"
-        done = list_names(spark, marker)
-        if done:
+        if path_exists(spark, f"{marker}/_SUCCESS"):
             return
         key = spark.read.parquet(f"{root}/keys/v={version}")
         rows = kept_stream_batch(batch, dataset).cache()
@@ -224,11 +225,15 @@ def kept_stream_batch(batch: DataFrame, dataset: str) -> DataFrame:
         F.col("value").isNotNull())
 
 
+def logged_key_version(spark: SparkSession, state_dir: str) -> int:
+    """Key version of the last batch that was finished; 0 before the first."""
+    log = FolderStore(spark, f"{state_dir.rstrip('/')}/log")
+    done = [int(n.split("=")[1]) for n in list_names(spark, log.folder) if n.startswith("batch=") and log.has(n)]
+    return log.load(f"batch={max(done)}").first()["key_version"] if done else 0
+
+
 def rolling_rekey_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """The encrypted table under the newest key, with the key version."""
-    from monokey.operators.store import list_names
-
     root = state_dir.rstrip("/")
-    versions = sorted(int(n[2:]) for n in list_names(spark, f"{root}/table") if n.startswith("v="))
-    v = versions[-1]
+    v = logged_key_version(spark, root)
     return spark.read.parquet(f"{root}/table/v={v}").drop("batch").withColumn("key_version", F.lit(v))
