@@ -15,12 +15,11 @@ that occur once, which estimates how often a new word turns up.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +36,30 @@ SMOOTHING = 2.0
 COMMON = 1e-6
 #: Taken off each pair's count for pairs not seen.
 PAIR_DISCOUNT = 0.5
-#: Pairs that a task holds before it counts them.
-PAIRS_AT_ONCE = 4_000_000
-#: Entries that a task keeps of its counters and letter chances.
+#: Bytes of text that a task splits into words at once; a longer text is split alone.
+TEXT_AT_ONCE = 1 << 24
+#: Letter chances that a task keeps.
 KEPT = 300_000
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    """Words with A-Z lower-cased; ASCII white space separates them."""
-    return (text or b"").lower().split()
+def portions(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded text; ``column`` has the texts."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_AT_ONCE, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
+            yield batch.slice(start, end - start)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts' words in a row, and how many each text has.
+
+    A-Z are lower-cased and ASCII white space separates words.  Each text's words stand
+    between two empty ones, for its start and its end; null counts as empty.
+    """
+    spaced = pc.binary_join_element_wise(b" ", texts.fill_null(b""), b" ", b"")
+    words = pc.ascii_split_whitespace(pc.ascii_lower(spaced.view(pa.string())))
+    return words.flatten().view(pa.binary()), words.value_lengths().to_numpy().astype(np.int64)
 
 
 def count_words(docs: DataFrame, learned: Column, text_col: str = "text") -> DataFrame:
@@ -55,17 +69,13 @@ def count_words(docs: DataFrame, learned: Column, text_col: str = "text") -> Dat
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-        for batch in batches:
-            for text, learn in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                words = tokens(text.as_py())
-                words.append(b"")
-                counts.update(words if learn else dict.fromkeys(words, 0))
-                if len(counts) > KEPT:
-                    yield rows()
-                    counts.clear()
-        yield rows()
+        for part in portions(batches):
+            words, sizes = split_words(part.column(0))
+            counted = np.repeat(part.column(1).fill_null(False).to_numpy(zero_copy_only=False), sizes)
+            counted[np.cumsum(sizes) - sizes] = False  # the texts' starts
+            found = words.dictionary_encode()
+            n = np.bincount(found.indices.to_numpy(), counted, len(found.dictionary)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([found.dictionary, pa.array(n)], ["word", "n"])
 
     texts = docs.select(F.col(text_col).cast("binary").alias("text"), learned.alias("learned"))
     return texts.mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -186,14 +196,13 @@ class Contexts:
     """
 
     def __init__(self, words: pa.Table, pairs: pa.Table | None = None):
-        self.place = {w: i for i, w in enumerate(words["word"].to_pylist())}
+        self.words = words["word"].combine_chunks()
         counts, self.own = words["n"].to_numpy(), words["own"].to_numpy()
         self.base, size = np.log10(counts + 0.1), len(counts)
-        self.pairs, self.gain, self.rest = np.zeros(0, np.int64), np.zeros(0), np.zeros(size)
+        self.pairs, self.gain, self.rest = pa.array([], pa.int64()), np.zeros(0), np.zeros(size)
         if pairs is None or not len(pairs):
             return
         keys, n = pairs["pair"].to_numpy(), pairs["n"].to_numpy() - PAIR_DISCOUNT
-        keys, n = keys[order := np.argsort(keys)], n[order]
         first, own = keys // size, 10 ** self.own[keys % size]
         total = lambda of_pairs: np.bincount(first, of_pairs, size)
         left = 1 - total(n) / counts
@@ -201,46 +210,39 @@ class Contexts:
         gain = np.log10(chance / own)
         diverges = (total(chance * gain) + left * (1 - total(own)) * np.log10(left)) * math.log(10) >= DIVERGENCE
         self.rest = np.where(diverges, np.log10(left), 0.0)
-        self.pairs, self.gain = keys[diverges[first]], gain[diverges[first]]
+        self.pairs, self.gain = pa.array(keys[diverges[first]]), gain[diverges[first]]
 
-    def places(self, words: list[bytes]) -> np.ndarray:
+    def places(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the common ones, -1 for others."""
-        return np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
-
-    def gains(self, at: np.ndarray) -> np.ndarray:
-        """What the word before adds to the log10 chance of each word but the first."""
-        before, after = at[:-1], at[1:]
-        gains = np.where(before >= 0, self.rest[before], 0.0) if len(self.rest) else np.zeros(len(before))
+        return pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64)
+
+    def follow(self, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The code of each word and the one before it, -1 unless both are common and of one text."""
+        pairs = np.full(len(at), -1)
+        pairs[1:] = np.where((at[:-1] >= 0) & (at[1:] >= 0), at[:-1] * len(self.words) + at[1:], -1)
+        pairs[np.cumsum(sizes) - sizes] = -1
+        return pairs
+
+    def gains(self, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """What the word before adds to the log10 chance of each word, 0 for the texts' starts."""
+        gains = np.zeros(len(at))
+        if len(self.rest):
+            gains[1:] = np.where(at[:-1] >= 0, self.rest[at[:-1]], 0.0)
+            gains[np.cumsum(sizes) - sizes] = 0
         if len(self.pairs):
-            keys = np.where((before >= 0) & (after >= 0), before * len(self.place) + after, -1)
-            spot = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            gains = np.where(self.pairs[spot] == keys, self.gain[spot], gains)
+            spot = pc.index_in(pa.array(self.follow(at, sizes)), value_set=self.pairs).fill_null(-1).to_numpy()
+            gains = np.where(spot >= 0, self.gain[spot], gains)
         return gains
 
 
-def with_ends(text: bytes | None) -> list[bytes]:
-    """The text's words between two empty ones, for its start and its end."""
-    return [b"", *tokens(text), b""]
-
-
 def count_pairs(docs: DataFrame, common: Broadcast, text_col: str = "text") -> DataFrame:
     """(pair, n): how often one common word follows another in all texts, coded as in ``Contexts``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, waiting = [np.zeros(0, np.int64)], 0
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(np.concatenate(found), return_counts=True))), ["pair", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                at = common.value.places(with_ends(text.as_py()))
-                found.append((at[:-1] * len(common.value.place) + at[1:])[(at[:-1] >= 0) & (at[1:] >= 0)])
-                waiting += len(at)
-                if waiting > PAIRS_AT_ONCE:
-                    yield rows()
-                    found, waiting = [np.zeros(0, np.int64)], 0
-        yield rows()
+        for part in portions(batches):
+            words, sizes = split_words(part.column(0))
+            pairs = common.value.follow(common.value.places(words), sizes)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(pairs[pairs >= 0], return_counts=True))), ["pair", "n"])
 
     return docs.select(F.col(text_col).cast("binary")).mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
 
@@ -270,25 +272,24 @@ def score_texts(docs: DataFrame, words: DataFrame, contexts: Contexts, id_col: s
     shared = docs.sparkSession.sparkContext.broadcast(contexts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            ids, texts = batch.column(0), batch.column(1)
-            for start in range(0, len(texts), 500):
-                at, rare, times, sums = [], [], [], []
-                for i, text in enumerate(texts.slice(start, 500), start):
-                    words = with_ends(text.as_py())
-                    places = known.places(words)
-                    gain, places = known.gains(places).sum(), places[1:]
-                    found = places[places >= 0]
-                    others = Counter([words[k] for k in (np.flatnonzero(places < 0) + 1).tolist()])
-                    # No word has a space: this row only carries the sums of the text's common words.
-                    rare += [*others.keys(), b" %d" % i]
-                    times += [*others.values(), 0]
-                    at += [i] * (len(others) + 1)
-                    sums += [(0, 0, 0.0, 0.0)] * len(others)
-                    sums.append((len(places), len(found), known.base[found].sum(), known.own[found].sum() + gain))
-                columns = [pa.array(c, t) for c, t in zip(zip(*sums, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)]
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(at)), pa.array(rare, pa.binary()), pa.array(times, pa.int64()), *columns], ["id", "word", "k", "n_tokens", "n_known", "base", "score"])
+        names, known = ["id", "word", "k", "n_tokens", "n_known", "base", "score"], shared.value
+        for part in portions(batches, 1):
+            words, sizes = split_words(part.column(1))
+            places, owner = known.places(words), np.repeat(np.arange(len(part)), sizes)
+            total = lambda of, values=None: np.bincount(of, values, len(part))
+            gains = total(owner, known.gains(places, sizes))
+            token = np.ones(len(owner), bool)
+            token[np.cumsum(sizes) - sizes] = False  # the texts' starts
+            found, others = token & (places >= 0), token & (places < 0)
+            own, at = owner[found], places[found]
+            sums = sizes - 1, total(own), total(own, known.base[at]), total(own, known.own[at]) + gains
+            # No word has a space: these rows only carry the sums of the texts' common words.
+            carrier = pa.array([b" %d" % i for i in range(len(part))], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0), carrier, pa.array(np.zeros(len(part), np.int64)), *map(pa.array, sums)], names)
+            rare = pa.table({"at": owner[others], "word": words.filter(pa.array(others))})
+            for rows in rare.group_by(["at", "word"], use_threads=False).aggregate([([], "count_all")]).to_batches():
+                nothing = [pa.array(np.zeros(len(rows), t)) for t in (np.int64, np.int64, float, float)]
+                yield pa.RecordBatch.from_arrays([part.column(0).take(rows["at"]), rows["word"], rows["count_all"], *nothing], names)
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()

@@ -153,10 +153,11 @@ def test_suffix_tree_scores(docs, texts):
         assert (found[i].n_tokens, found[i].n_known) == (len(ws), sum(c[w] > 0 for w in ws))
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
     # After any word, pairs and what they leave for other words sum to 1.
-    size, own = len(contexts.place), 10**contexts.own
+    size, own = len(contexts.words), 10**contexts.own
     assert len(contexts.pairs)
     for place in range(size):
-        after = np.array([contexts.gains(np.array([place, k]))[0] for k in range(size)])
+        two_words = np.stack([np.full(size, place), np.arange(size)], 1)
+        after = contexts.gains(two_words.ravel(), np.full(size, 2))[1::2]
         unknown = (1 - own.sum()) * 10 ** contexts.rest[place]
         assert (own * 10**after).sum() + unknown == pytest.approx(1)
     # After any ending, the chances of all letters sum to 1.
