@@ -96,15 +96,19 @@ def with_thresholds(summary: DataFrame, threshold) -> DataFrame:
 
 
 def build_keys(values: DataFrame, threshold, store=None, max_new_levels: int | None = None,
-               blocks: int | None = None, local_limit: int = LOCAL_LIMIT) -> KeyBuild:
+               blocks: int | None = None, local_limit: int | None = None) -> KeyBuild:
     """Build an ordered key for every dataset of ``values`` (``dataset, value``).
 
     ``values`` must hold kept values only.  ``threshold`` is the most distinct
     values per bucket: one number, or a ``(dataset, threshold)`` table.
     Datasets with fewer than two distinct values get no key and show in
-    ``unkeyable()``.  With a resumable store the build continues where an
-    earlier run stopped.
+    ``unkeyable()``.  With a ``store`` every split level is saved there, whatever
+    the data's size, and the build continues where an earlier run stopped.
+    Without one, segments of at most ``LOCAL_LIMIT`` values are finished in one
+    step; ``local_limit`` sets another size in either case.
     """
+    if local_limit is None:
+        local_limit = 0 if store else LOCAL_LIMIT
     if not isinstance(threshold, DataFrame):
         check_threshold(threshold)
     spark = values.sparkSession

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from monokey.functions.numerals import kept_value, reject_reason
 
 
+# Most block offsets that ranking sends to every task; more are joined by shuffling.
+BROADCAST_OFFSETS = 250_000
+
+
 class TooFewValues(ValueError):
     """A dataset has fewer distinct kept values than a key needs."""
 
@@ -49,9 +53,9 @@ def rank_values(values: DataFrame, store, blocks: int | None = None) -> DataFram
     into ``blocks`` ranges (default: the session's shuffle partitions), sorted
     within each block (an external sort, so block size is not bounded by
     memory), numbered by position, and shifted by the sizes of the dataset's
-    earlier blocks (a table with one row per block, broadcast).  The result
-    is saved through ``store`` so later passes read it instead of
-    recomputing it.
+    earlier blocks.  These offsets have a row per dataset and block; they are
+    broadcast only up to ``BROADCAST_OFFSETS`` rows.  The result is saved
+    through ``store`` so later passes read it instead of recomputing it.
     """
     spark = values.sparkSession
     blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -72,7 +76,9 @@ def rank_values(values: DataFrame, store, blocks: int | None = None) -> DataFram
             offsets = sizes.select(
                 "dataset", "_block", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
             )
-            ranked = placed.join(F.broadcast(offsets), ["dataset", "_block"]).select(
+            if offsets.limit(BROADCAST_OFFSETS + 1).count() <= BROADCAST_OFFSETS:
+                offsets = F.broadcast(offsets)
+            ranked = placed.join(offsets, ["dataset", "_block"]).select(
                 "dataset",
                 (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("id"),
                 "value",

@@ -285,7 +285,7 @@ def incremental_bucket_counts(spark: SparkSession, tables_dir: str, dataset: str
 
 
 def resume_key_build(spark: SparkSession, tables_dir: str, dataset: str = DATASET, threshold: int = THRESHOLD,
-                     state_dir: str | None = None, stop_after_levels: int = 1, local_limit: int = 2_000) -> DataFrame:
+                     state_dir: str | None = None, stop_after_levels: int = 1) -> DataFrame:
     """Build a key in a state folder, stop after some levels, restart and finish.
 
     The first run stops after ``stop_after_levels`` split levels; the second
@@ -293,8 +293,8 @@ def resume_key_build(spark: SparkSession, tables_dir: str, dataset: str = DATASE
     """
     rows = dataset_rows(spark, tables_dir, dataset, ())
     state = FolderStore(spark, state_dir or work_dir(spark, "key-state"))
-    first = build_keys(rows, threshold, state, max_new_levels=stop_after_levels, local_limit=local_limit)
-    kb = first if first.key is not None else build_keys(rows, threshold, state, local_limit=local_limit)
+    first = build_keys(rows, threshold, state, max_new_levels=stop_after_levels)
+    kb = first if first.key is not None else build_keys(rows, threshold, state)
     write_key_file(kb.key, f"{state.folder}/key-file")
     return kb.key.select("bucket_id", "min_id", "max_id", "min_value", "max_value", "n", "min_encrypted_value",
                          "max_encrypted_value")

@@ -12,10 +12,12 @@ from brute import buckets as brute_buckets
 from brute import encrypt as brute_encrypt
 from brute import kept, ordered_key
 from monokey.functions.numerals import kept_value, reject_reason
+from monokey.operators import points
 from monokey.operators.compat import compat_key, compat_lists
 from monokey.operators.keys import build_key, build_keys, decrypt, encrypt, scaled_buckets
 from monokey.operators.points import TooFewValues
 from monokey.operators.splittree import InvalidThreshold
+from monokey.operators.store import FolderStore, scratch_store
 
 
 def close(a, b, rel=1e-12):
@@ -195,3 +197,22 @@ def test_per_dataset_thresholds_equal_separate_builds(spark):
     bad = spark.createDataFrame([("a", 1)], "dataset string, threshold int")
     with pytest.raises(InvalidThreshold):
         build_keys(values_df(spark, a, "a"), bad)
+
+
+def test_stopped_build_saves_levels_and_resumes_at_any_size(spark, tmp_path):
+    values = values_df(spark, [i * i for i in range(40)])
+    store = FolderStore(spark, str(tmp_path / "state"))
+    stopped = build_keys(values, 16, store, max_new_levels=1)
+    assert stopped.key is None and store.has("segments-1") and not store.has("segments-2")
+    resumed = build_keys(values, 16, store)
+    assert store.has("segments-2")
+    assert sorted(resumed.key.collect()) == sorted(build_keys(values, 16).key.collect())
+
+
+@pytest.mark.parametrize("most", [5, 250_000])
+def test_ranks_of_more_datasets_than_blocks(spark, monkeypatch, most):
+    """Offsets that are too many to broadcast give the same ranks."""
+    monkeypatch.setattr(points, "BROADCAST_OFFSETS", most)
+    rows = [(f"d{i % 50}", float(i // 100)) for i in range(1000)]
+    ranked = points.rank_values(spark.createDataFrame(rows, "dataset string, value double"), scratch_store(spark), blocks=4)
+    assert {tuple(r) for r in ranked.select("dataset", "id", "value", "cnt").collect()} == {(f"d{d}", k, float(k), 2) for d in range(50) for k in range(10)}
