@@ -33,7 +33,18 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+#: Characters of an account number by its country, without spaces.
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 HINT_WORDS = {kind: re.compile(words, re.I) for kind, words in HINTS.items()}
 
@@ -60,6 +71,25 @@ def mod97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def ibans(text: str) -> list[tuple[int, int]]:
+    """Account numbers, also with capitals or digits right before or after them.
+
+    A number has its country's length; of other countries it is the longest that passes the check.
+    """
+    found, at = [], 0
+    while start := IBAN.search(text, at):
+        first, at = start.start(), start.start() + 1
+        ends = [i + 1 for i in range(first, start.end()) if text[i] != " "]
+        size = IBAN_SIZES.get(text[first : first + 2])
+        for end in ends[size - 1 : size] if size else ends[:13:-1]:
+            after = text[end : end + 1]
+            if not (after.isascii() and after.isalnum()) and mod97(text[first:end]):
+                found.append((first, end))
+                at = end
+                break
+    return found
+
+
 def emails(text: str) -> list[tuple[int, int]]:
     """Leftmost addresses, found from each @ outwards so that long words cost nothing extra."""
     found, last = [], 0
@@ -85,7 +115,7 @@ def proposals(text: str) -> dict[str, list[tuple[int, int]]]:
     found["card"] = [m.span() for m in CARD.finditer(text) if m.end() - m.start() >= 13 and 13 <= len(d := digits(m[0])) <= 19 and luhn(d)]
     if "+" in text:
         found["phone"] = [m.span() for m in PHONE.finditer(text) if 9 <= len(digits(m[0])) <= 15]
-    found["iban"] = [m.span() for m in IBAN.finditer(text) if mod97(m[0])]
+    found["iban"] = ibans(text)
     found["national_id"] = [m.span() for m in NATIONAL_ID.finditer(text)]
     return found
 

@@ -69,6 +69,16 @@ def test_personal_data_found_and_masked():
     assert [s.kind for s in pii.find_spans("his SSN is 078-05-1120")] == ["national_id"]
 
 
+def test_account_numbers_among_capitals_and_digits():
+    # Well-known example account numbers, not real ones; XX is no country.
+    german, british, unlisted = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "XX57 1234 5678 9012 345"
+    for text in ("IBAN {} BIC COBADEFFXXX", "{} 2024", "REF AB12 {} EUR 100", "{}", "to {}, thanks", "{} Bank"):
+        for number in (german, british, unlisted):
+            assert pii.mask(text.format(number)) == text.format("<iban>"), (text, number)
+    assert pii.mask(f"{german} {british}") == "<iban> <iban>"
+    assert pii.ibans(german[:-1] + "1 BIC COBADEFFXXX") == pii.ibans(german + "x") == []
+
+
 def test_addresses_match_plain_pattern():
     random, plain = Random(1), re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for _ in range(3000):
