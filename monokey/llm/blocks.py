@@ -7,14 +7,16 @@ import re
 from random import Random
 from typing import NamedTuple
 
-SKIPPED = "script style template noscript svg textarea select"
+#: Elements whose content is not markup; without an end tag they reach to the end of the page.
+RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "title", "textarea")}
+#: Elements left out with all they hold, if they have an end tag.
+HIDDEN = frozenset("template noscript svg select".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr del ins".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Blocks that end an open one of the same kind.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED.replace(' ', '|')}|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -29,6 +31,46 @@ class Block(NamedTuple):
     linked: int
 
 
+class Tag(NamedTuple):
+    """A tag and its place; comments and elements that are left out have no name."""
+
+    start: int
+    end: int
+    name: str = ""
+    ends: bool = False
+    attributes: str = ""
+
+
+def tags(page: str) -> list[Tag]:
+    """Tags of a page in order."""
+    found: list[Tag] = []
+    opened: list[tuple[str, int]] = []
+    at = 0
+    while tag := MARKUP.search(page, at):
+        at, ends, name = tag.end(), tag[1] == "/", (tag[2] or "").lower()
+        empty = tag[0].endswith("/>")
+        if name in HIDDEN:
+            if ends:
+                k = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == name), None)
+                if k is not None:
+                    first = opened[k][1]
+                    start = found[first].start
+                    del opened[k:], found[first:]
+                    found.append(Tag(start, at))
+                    continue
+            elif not (empty and name == "svg"):
+                opened.append((name, len(found)))
+            name = ""
+        elif name in RAW and not ends:
+            # Only inside a drawing can these elements be empty.
+            if not (empty and any(o == "svg" for o, _ in opened)):
+                end = RAW[name].search(page, at)
+                at = end.end() if end else len(page)
+            name = ""
+        found.append(Tag(tag.start(), at, name, ends, tag[3] or ""))
+    return found
+
+
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order.
 
@@ -48,12 +90,11 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for tag in MARKUP.finditer(page):
-        if tag.start() > last:
-            parts.append(page[last : tag.start()])
-            linked += (tag.start() - last) * (links > 0)
-        last = tag.end()
-        name, ends = (tag[3] or "").lower(), tag[2] == "/"
+    for start, end, name, ends, attributes in tags(page):
+        if start > last:
+            parts.append(page[last:start])
+            linked += (start - last) * (links > 0)
+        last = end
         if name == "br":
             parts.append(" ")
         elif name == "a":
@@ -71,7 +112,7 @@ def blocks(page: str) -> list[Block]:
         else:
             if stack and name in SIBLINGS and stack[-1][0] == name:
                 stack.pop()
-            named = " ".join("".join(m) for m in NAMES.findall(tag[4])).lower() if tag[4] else ""
+            named = " ".join("".join(m) for m in NAMES.findall(attributes)).lower() if attributes else ""
             stack.append((name, (name, *("." + p for p in NAME_PARTS.findall(named)))))
     parts.append(page[last:])
     close()

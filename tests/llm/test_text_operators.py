@@ -212,6 +212,16 @@ def test_page_blocks():
     assert [b.text for b in blocks(page)] == ["Menu", "One & two three", "Four"]
 
 
+@pytest.mark.parametrize("before", [
+    "<svg width='1' />", "<svg/>", "<svg>", "<select>", "<noscript>", "<template>", "<svg><path d='M0'/><style/></svg>", "<select-menu></select-menu>", "<template-card>",
+    "<svg><g><svg>no</svg>no</g></svg>", "<template><script>'</template>'</script>no</template>", "<SELECT a='>'><option>no</SELECT>", "<script src='x'/>no</script >",
+])
+def test_left_out_elements_keep_the_rest(before):
+    for after in ("", "<svg>no</svg><select><option>no</select><template>no</template><noscript>no</noscript>"):
+        assert [b.text for b in blocks(f"<body>{before}<p>One<p>Two</p>{after}")] == ["One", "Two"]
+    assert [b.text for b in blocks("<p>One</p><script>if (a) '<p>no</p>'")] == ["One"]
+
+
 def test_article_extraction(spark):
     random, weights = Random(1234), extract.learn(pages=600)
     pages = [layout(random) for _ in range(200)]
