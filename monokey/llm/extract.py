@@ -35,8 +35,8 @@ def vector(block: Block, out: np.ndarray) -> None:
     for name in block.path:
         out[place(name, PATH)] = 1
     words = block.text.lower().split()
-    for word in words[:8]:
-        out[PATH + place(word, WORDS)] = 0.3
+    # All words count; the root keeps those of a long block from outweighing all else.
+    out[PATH:-4] = np.bincount([place(word, WORDS) for word in words], minlength=WORDS) * 0.3 / np.sqrt(len(words))
     size = len(block.text)
     out[-4:] = np.log1p(size) / 5, min(1, block.linked / size), np.log1p(len(words)) / 4, block.text[-1] in ".!?"
 

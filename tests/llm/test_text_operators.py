@@ -222,6 +222,13 @@ def test_left_out_elements_keep_the_rest(before):
     assert [b.text for b in blocks("<p>One</p><script>if (a) '<p>no</p>'")] == ["One"]
 
 
+def test_all_words_of_a_block_count():
+    start = "one two three four five six seven eight "
+    found = blocks(f"<p>{start}accept all cookies</p><p>{start}barley oats harvest</p>")
+    first, second = extract.padded([found])[0][:, 0, extract.PATH : -4]
+    assert (first != second).any()
+
+
 def test_article_extraction(spark):
     random, weights = Random(1234), extract.learn(pages=600)
     pages = [layout(random) for _ in range(200)]
