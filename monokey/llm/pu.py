@@ -17,6 +17,36 @@ from monokey.llm.texts import stored
 POSITIVES, UNLABELLED = 4000, 8000
 
 
+class Ones:
+    """Rows of zeros and ones, kept as the places of their ones; products are those of the dense matrix."""
+
+    __array_ufunc__ = None
+
+    def __init__(self, rows: list[np.ndarray], width: int):
+        self.rows, self.shape = rows, (len(rows), width)
+        self.places = np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64)
+        self.owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def __getitem__(self, part: slice) -> Ones:
+        return Ones(self.rows[part], self.shape[1])
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owner, weights[self.places], len(self))
+
+    def __rmatmul__(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.places, values[self.owner], self.shape[1])
+
+
+def with_constant(x: np.ndarray | Ones) -> np.ndarray | Ones:
+    """The rows with a 1 at their end."""
+    if isinstance(x, Ones):
+        return Ones([np.append(row, x.shape[1]) for row in x.rows], x.shape[1] + 1)
+    return np.hstack([x, np.ones((len(x), 1), x.dtype)])
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -26,22 +56,37 @@ def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == 0
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, label: str, positives: int = POSITIVES, unlabelled: int = UNLABELLED) -> DataFrame:
+def first_copies(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The least id of each distinct text outside the held-out fold, and whether any of its copies is ``labelled``."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    copies = docs.filter(~held_out()).select("doc_id", F.md5(text).alias("copy"))
+    known = labelled.distinct().withColumn("labelled", F.lit(True))
+    groups = copies.join(known, "doc_id", "left").groupBy("copy")
+    return groups.agg(F.min("doc_id").alias("doc_id"), F.coalesce(F.max("labelled"), F.lit(False)).alias("labelled"))
+
+
+def training_texts(docs: DataFrame, labels: DataFrame, label: str, positives: int = POSITIVES, unlabelled: int = UNLABELLED, once: bool = False) -> DataFrame:
     """Texts to learn from: (positive, text).
 
     Positives are labelled 1 outside the held-out fold.  Unlabelled ones come from all
     documents outside it, whatever their label.  Both are picked by a hash of the id.
+    With ``once``, copies of a text count as one.
     """
     pick = lambda rows, n: rows.filter(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    chosen = pick(labels.filter(F.col(label) == 1).select("doc_id"), positives).withColumn("positive", F.lit(True))
-    others = pick(docs.select("doc_id"), unlabelled).withColumn("positive", F.lit(False))
+    labelled, known = labels.filter(F.col(label) == 1).select("doc_id"), docs.select("doc_id")
+    if once:
+        texts = stored(first_copies(docs, labelled), "distinct-texts")
+        labelled, known = texts.filter("labelled").select("doc_id"), texts.select("doc_id")
+    chosen = pick(labelled, positives).withColumn("positive", F.lit(True))
+    others = pick(known, unlabelled).withColumn("positive", F.lit(False))
     picked = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen.union(others)), "doc_id")
-    return stored(picked.select("positive", F.coalesce("text", F.lit("")).alias("text")), "training-texts")
+    texts = picked.select("positive", F.coalesce("text", F.lit("")).alias("text"))
+    return stored(texts.distinct() if once else texts, "training-texts")
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-5) -> np.ndarray:
+def fit(positive: np.ndarray | Ones, unlabelled: np.ndarray | Ones, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-5) -> np.ndarray:
     """Weights, the last one a constant, that minimise the non-negative risk with logistic loss."""
-    xp, xu = (np.hstack([x, np.ones((len(x), 1), x.dtype)]) for x in (positive, unlabelled))
+    xp, xu = map(with_constant, (positive, unlabelled))
     w = np.zeros(xp.shape[1], np.float32)
     w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
@@ -60,11 +105,11 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return w
 
 
-def score(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def score(x: np.ndarray | Ones, weights: np.ndarray) -> np.ndarray:
     return sigmoid(x @ weights[:-1] + weights[-1])
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(positive: np.ndarray | Ones, unlabelled: np.ndarray | Ones) -> float:
     """Share of positives among the unlabelled.
 
     A classifier of positives against unlabelled ranks the half of the examples that it
@@ -82,7 +127,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(np.mean(estimates), 0.005, 0.98))
 
 
-def learn(positive: np.ndarray, unlabelled: np.ndarray, most: float = 0.98) -> np.ndarray | None:
+def learn(positive: np.ndarray | Ones, unlabelled: np.ndarray | Ones, most: float = 0.98) -> np.ndarray | None:
     """Weights from feature rows, with an estimated prior of ``most`` at the highest.
 
     None without features or without at least two rows of both kinds.

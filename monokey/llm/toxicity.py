@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from monokey.llm import pu
 from monokey.llm.texts import ALNUM, map_texts
 
-#: Words that the classifier may weigh.
-VOCABULARY = 600
 #: Standard errors by which a word's toxic texts must exceed the number expected from unlabelled ones.
 LIFT = 4.0
 #: Highest share of toxic texts that few examples may suggest.
@@ -23,8 +21,8 @@ def distinct_words(text: bytes | None) -> set[bytes]:
     return set((text or b"").translate(ALNUM).split())
 
 
-def telling_words(texts: DataFrame, size: int = VOCABULARY) -> list[bytes]:
-    """Words whose share of toxic texts exceeds their share of unlabelled texts most surely."""
+def telling_words(texts: DataFrame) -> list[bytes]:
+    """All words whose share of toxic texts surely exceeds their share of unlabelled texts."""
 
     def split(rows):
         import pyarrow as pa
@@ -39,7 +37,7 @@ def telling_words(texts: DataFrame, size: int = VOCABULARY) -> list[bytes]:
     counts = words.groupBy("word").agg(F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("u"))
     expected = (F.col("u") + 1) * max(totals.p, 1) / max(totals.u, 1)
     lift = (F.col("p") - expected) / F.sqrt(expected + 1)
-    best = counts.filter(lift > LIFT).orderBy(lift.desc(), "word").limit(size)
+    best = counts.filter(lift > LIFT).orderBy(lift.desc(), "word")
     return [bytes(r.word) for r in best.select("word").collect()]
 
 
@@ -48,7 +46,7 @@ def learn_weights(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> d
 
     Without positives to learn from, every text scores near 0.
     """
-    texts = pu.training_texts(docs, labels, label)
+    texts = pu.training_texts(docs, labels, label, once=True)
     words = telling_words(texts)
     place = {w: i for i, w in enumerate(words)}
 
@@ -56,11 +54,8 @@ def learn_weights(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> d
         return lambda batch: [[[place[w] for w in distinct_words(t) & place.keys()] for t in batch]]
 
     rows = map_texts(texts, "positive", "text", "found array<int>", make).collect()
-    x = np.zeros((len(rows), len(words)), np.float32)
-    for i, r in enumerate(rows):
-        x[i, r.found] = 1
-    positive = np.array([r.positive for r in rows], bool)
-    weights = pu.learn(x[positive], x[~positive], MOST_TOXIC)
+    toxic, unlabelled = (pu.Ones([np.array(r.found, np.int32) for r in rows if r.positive == kind], len(words)) for kind in (True, False))
+    weights = pu.learn(toxic, unlabelled, MOST_TOXIC)
     return {b"": -10.0} if weights is None else dict(zip([*words, b""], map(float, weights), strict=True))
 
 

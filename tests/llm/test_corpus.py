@@ -34,6 +34,27 @@ def test_classifiers_without_labels(spark):
     assert len(toxic) == len(good) == 4 and all(r.score < 0.5 for r in toxic)
 
 
+def test_copies_of_a_toxic_text_hide_no_words(spark):
+    """One long text's copies neither displace other toxic texts' words nor count as evidence of their own."""
+    plain = lambda i: " ".join(f"plain{(i * k) % 97}" for k in range(1, 20))
+    long = " ".join(f"long{k}" for k in range(700))
+    # Made-up texts: "blarg" and "snork" stand for insults.
+    texts = [plain(i) for i in range(1200)] + [f"{plain(i)} blarg snork" for i in range(60)] + [long] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = docs.filter("doc_id >= 1200").selectExpr("doc_id", "1 AS toxic")
+    assert toxicity.learn_weights(docs, labels).keys() == {b"", b"blarg", b"snork"}
+
+
+def test_sparse_rows_multiply_like_dense_ones():
+    rng = np.random.default_rng(0)
+    dense = (rng.random((9, 5)) < 0.4).astype(float)
+    sparse = pu.Ones([np.flatnonzero(row) for row in dense], 5)
+    for part in (slice(None), slice(1, None, 2), slice(0, 0)):
+        few, same = pu.with_constant(sparse[part]), pu.with_constant(dense[part])
+        right, left = rng.random(6), rng.random(len(same))
+        assert few.shape == same.shape and np.allclose(few @ right, same @ right) and np.allclose(left @ few, left @ same)
+
+
 def test_pipeline_stages(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
