@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from monokey.functions.numerals import kept_value, reject_reason, stripped
 from monokey.operators.compat import MAX_COMPAT_BUCKETS, compat_key, compat_lists, compat_problems
+from monokey.operators.encryptedfeed import EncryptedFeed
 from monokey.operators.keys import build_keys, encrypt
 from monokey.operators.store import FolderStore, list_names
 from monokey.plans.common import dataset_rows, feed, key_for, keys_for, kept_rows, scaled
@@ -261,6 +262,22 @@ def upsert_encrypted_measurements(spark: SparkSession, tables_dir: str, dataset:
     return target.select("record_id", "loaded_at", "value", "encrypted_value")
 
 
+def refresh_encrypted_feed(spark: SparkSession, tables_dir: str, threshold: int = ALL_THRESHOLD, cut: str = CUT,
+                           out_dir: str | None = None) -> DataFrame:
+    """Bring the encrypted feed of all datasets up to date after the load that began at ``cut``.
+
+    Keys are renewed only where new values don't fit.  A folder that holds no feed yet
+    first gets the rows loaded before ``cut``; later calls add their rows to it.
+    """
+    rows = kept_rows(feed(spark, tables_dir))
+    early = F.col("loaded_at") < F.to_timestamp_ntz(F.lit(cut))
+    encrypted = EncryptedFeed(spark, out_dir or work_dir(spark, "encrypted-feed"), threshold)
+    if not encrypted.loads():
+        encrypted.refresh(rows.filter(early), rows.limit(0))
+    encrypted.refresh(rows.filter(~early), rows.filter(early))
+    return encrypted.rows().select("record_id", "dataset", "loaded_at", "key_status", "encrypted_value")
+
+
 def incremental_bucket_counts(spark: SparkSession, tables_dir: str, dataset: str = DATASET,
                               threshold: int = THRESHOLD, cut: str = CUT, out_dir: str | None = None) -> DataFrame:
     """Fold rows loaded after ``cut`` into a snapshot key's bucket counts without refitting.
