@@ -17,6 +17,7 @@ from monokey.operators.compat import MAX_COMPAT_BUCKETS, compat_key, compat_list
 from monokey.operators.encryptedfeed import EncryptedFeed
 from monokey.operators.keys import build_keys, encrypt
 from monokey.operators.store import FolderStore, list_names
+from monokey.operators.summaries import MonthlySummaries
 from monokey.plans.common import dataset_rows, feed, key_for, keys_for, kept_rows, scaled
 from monokey.plans.compatjobs import write_compat_key
 from monokey.plans.keyjobs import count_in_buckets
@@ -262,6 +263,16 @@ def upsert_encrypted_measurements(spark: SparkSession, tables_dir: str, dataset:
     return target.select("record_id", "loaded_at", "value", "encrypted_value")
 
 
+def running_value_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """After each load month, every dataset's kept rows, distinct values, median and 99th percentile so far.
+
+    Summaries of the months are added to ``out_dir``; the profiles are made from them alone.
+    """
+    summaries = MonthlySummaries(spark, out_dir or work_dir(spark, "summaries"))
+    summaries.add(feed(spark, tables_dir))
+    return summaries.profiles({"median": 0.5, "p99": 0.99})
+
+
 def refresh_encrypted_feed(spark: SparkSession, tables_dir: str, threshold: int = ALL_THRESHOLD, cut: str = CUT,
                            out_dir: str | None = None) -> DataFrame:
     """Bring the encrypted feed of all datasets up to date after the load that began at ``cut``.
