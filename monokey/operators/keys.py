@@ -18,7 +18,7 @@ from monokey.functions.keymath import interpolate
 from monokey.operators.buckets import anchor_columns, bucket_bounds, bucket_scales, ordered_bounds, predicted_bounds
 from monokey.operators.locate import attach, locate
 from monokey.operators.points import TooFewValues, dataset_summary, rank_values
-from monokey.operators.splittree import LOCAL_LIMIT, InvalidThreshold, SplitTree, check_threshold, grow_split_tree
+from monokey.operators.splittree import LOCAL_LIMIT, InvalidThreshold, SplitTree, check_threshold, cut_tree, grow_split_tree
 from monokey.operators.store import scratch_store
 
 # Columns of an ordered key table, in order.
@@ -129,6 +129,19 @@ def build_keys(values: DataFrame, threshold, store=None, max_new_levels: int | N
     return KeyBuild(points=points, summary=summary, tree=tree, key=key, store=store)
 
 
+def cut_keys(kb: KeyBuild, cuts: DataFrame) -> KeyBuild:
+    """Keys for several thresholds from one build with the least of them.
+
+    ``cuts`` has ``dataset, name, threshold``; each row becomes a key for a dataset called
+    ``name``.  The points stay under their own dataset.
+    """
+    tree = cut_tree(kb.tree, cuts)
+    tree.segments = kb.store.save("cut", tree.segments)
+    summary = kb.summary.drop("threshold").join(F.broadcast(cuts), "dataset").withColumn("dataset", F.col("name")).drop("name")
+    key = kb.store.save("cut-key", predicted_bounds(ordered_bounds(scaled_buckets(tree))).select(*KEY_COLS))
+    return KeyBuild(points=kb.points, summary=summary, tree=tree, key=key, store=kb.store)
+
+
 def build_key(values: DataFrame, threshold: int, store=None, **kw) -> KeyBuild:
     """Build the ordered key of one dataset, failing clearly when it cannot be keyed."""
     kb = build_keys(values, threshold, store, **kw)

@@ -58,12 +58,12 @@ def finish_subtree(seg: dict, ids: np.ndarray, vals: np.ndarray, cnts: np.ndarra
         i, j, depth = stack.pop()
         lo, hi = int(ids[i]), int(ids[j])
         base = (ds, lo, hi, float(vals[i]), float(vals[j]), int(cnts[i]), int(cnts[j]), depth)
+        n = int(prefix[j + 1] - prefix[i])
         if hi - lo + 1 <= threshold:
-            n = int(prefix[j + 1] - prefix[i])
             rows.append((*base, True, n, None, None, None, None, threshold))
             continue
         p, d = _pivot(ids, vals, i, j)
-        rows.append((*base, False, None, int(ids[p]), float(vals[p]), int(cnts[p]), d, threshold))
+        rows.append((*base, False, n, int(ids[p]), float(vals[p]), int(cnts[p]), d, threshold))
         stack.append((i, p, depth + 1))
         stack.append((p, j, depth + 1))
     return rows
@@ -89,7 +89,7 @@ def root_finisher():
             rows = [(*base, True, int(cnts.sum()), None, None, None, None, threshold)]
         else:
             p, d = _pivot(ids, vals, 0, len(ids) - 1)
-            rows = [(*base, False, None, int(ids[p]), float(vals[p]), int(cnts[p]), d, threshold)]
+            rows = [(*base, False, int(cnts.sum()), int(ids[p]), float(vals[p]), int(cnts[p]), d, threshold)]
             rows += finish_subtree({"dataset": ds, "depth": 0}, ids, vals, cnts, threshold)
         out = pd.DataFrame(rows, columns=cols)
         for c in ("lo", "hi", "lo_cnt", "hi_cnt", "n", "pivot_id", "pivot_cnt"):

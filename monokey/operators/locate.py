@@ -18,6 +18,8 @@ then yields a group of at most M candidate buckets, and an equi-join on
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -30,32 +32,35 @@ DATASETS_PER_STAGE = 64
 
 _INF = float("inf")
 
-# Row counts of small key tables, remembered per DataFrame so that repeated
-# lookups against the same key do not each run a counting job.  The
-# DataFrame is held with its count so its id is not reused.
-_COUNTS: dict[int, tuple[DataFrame, int]] = {}
+# What lookups learned about a key table (its row count, its collected bounds), so that
+# later lookups with the same table run no job for it.  Forgotten with the table.
+_KNOWN: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
+
+def _once(df: DataFrame, name: tuple, make: Callable):
+    """The result of ``make``, computed once for each key table and name."""
+    known = _KNOWN.setdefault(df, {})
+    if name not in known:
+        known[name] = make()
+    return known[name]
 
 
 def key_rows(df: DataFrame) -> int:
     """Row count of a (small) key table, computed once per DataFrame."""
-    hit = _COUNTS.get(id(df))
-    if hit is not None and hit[0] is df:
-        return hit[1]
-    n = df.count()
-    if len(_COUNTS) > 256:
-        _COUNTS.clear()
-    _COUNTS[id(df)] = (df, n)
-    return n
+    return _once(df, ("rows",), df.count)
 
 
 def _bound_lists(bounds: DataFrame, bound_col: str, stride: int) -> dict[str, list[float]]:
-    """Every ``stride``-th lower bound of every dataset, collected for Bucketizer."""
-    picked = bounds.filter(((F.col("bucket_id") - 1) % stride) == 0).select("dataset", "bucket_id", bound_col)
-    rows = sorted((r[0], r[1], float(r[2])) for r in picked.collect())
-    out: dict[str, list[float]] = {}
-    for name, _, b in rows:
-        out.setdefault(name, []).append(b)
-    return out
+    """Every ``stride``-th lower bound of every dataset, collected once for Bucketizer."""
+
+    def collect() -> dict[str, list[float]]:
+        picked = bounds.filter(((F.col("bucket_id") - 1) % stride) == 0).select("dataset", "bucket_id", bound_col)
+        out: dict[str, list[float]] = {}
+        for name, _, b in sorted((r[0], r[1], float(r[2])) for r in picked.collect()):
+            out.setdefault(name, []).append(b)
+        return out
+
+    return _once(bounds, (bound_col, stride), collect)
 
 
 def _bucketize(df: DataFrame, value_col: str, splits: dict[str, list[float]], out_col: str) -> DataFrame:

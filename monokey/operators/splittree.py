@@ -11,8 +11,8 @@ once.  Each pass works on the *tagged* points: every interior point of a
 segment at the current level, carrying its segment and its residual under
 that segment's chord.
 
-* pass aggregate: group the tagged points by segment; a partial (map-side)
-  aggregate yields the worst-fit point and the interior row count.  A segment
+* pass aggregate: group the tagged points by segment; partial (map-side) hash
+  aggregates yield the worst-fit point and the interior row count.  A segment
   holding most of the data is thus never gathered into one task.
 * routing: join the tagged points with the (small) table of pivots, move each
   point into the child it falls in and recompute its residual under the
@@ -53,7 +53,7 @@ class SplitTree:
 
     ``segments`` has one row per segment: ``dataset, lo, hi, lo_value,
     hi_value, lo_cnt, hi_cnt, depth, is_leaf, n`` (rows inside the closed
-    range, leaves only), and for split segments ``pivot_id, pivot_value,
+    range), and for split segments ``pivot_id, pivot_value,
     pivot_cnt, pivot_diff``.  ``complete`` is false when the build stopped early.
     """
 
@@ -102,28 +102,31 @@ def tag_roots(points: DataFrame, roots: DataFrame) -> DataFrame:
     return _with_chord_residual(joined).select("dataset", "lo", "hi", "id", "value", "cnt", "diff")
 
 
-def finish_level(segments: DataFrame, tagged: DataFrame) -> DataFrame:
-    """Attach to each segment of a level its leaf status, row count or pivot.
+def finish_level(segments: DataFrame, tagged: DataFrame, count: int = 0) -> DataFrame:
+    """Attach to each segment of a level its leaf status, row count and pivot.
 
-    A segment is a leaf when it holds at most its dataset's ``threshold`` points.
+    A segment is a leaf when it holds at most its dataset's ``threshold`` points.  The
+    worst-fit point is found with plain maxima and minima, which Spark keeps in hash
+    tables: first the largest residual, then, among the points that have it, the least
+    ``place``, a number that ranks points by nearness to the middle, the lower one first.
+    ``count`` is the number of segments, which decides how they are joined.
     """
-    tie = F.abs(F.lit(2) * F.col("id") - F.col("lo") - F.col("hi"))
-    agg = tagged.groupBy("dataset", "lo", "hi").agg(
-        F.max(
-            F.struct(F.col("diff"), (-tie).alias("tie"), (-F.col("id")).alias("neg_id"), "id", "value", "cnt")
-        ).alias("best"),
-        F.sum("cnt").alias("inner_cnt"),
-    )
+    by = ["dataset", "lo", "hi"]
+    send = F.broadcast if count <= BROADCAST_SEGMENTS else lambda df: df
+    away = F.lit(2) * F.col("id") - F.col("lo") - F.col("hi")
+    worst = tagged.groupBy(*by).agg(F.max("diff").alias("pivot_diff"), F.sum("cnt").alias("inner_cnt"))
+    farthest = tagged.join(send(worst), by).filter(F.col("diff") == F.col("pivot_diff"))
+    nearest = farthest.groupBy(*by).agg(F.min(F.abs(away) * 2 + (away > 0).cast("int")).alias("place"))
+    pivot = F.expr("(lo + hi + IF(place % 2 = 1, place DIV 2, -(place DIV 2))) DIV 2")
+    pivots = tagged.select(*by, "id", F.col("value").alias("pivot_value"), F.col("cnt").alias("pivot_cnt")).join(
+        send(nearest.withColumn("id", pivot).drop("place")), [*by, "id"]).withColumnRenamed("id", "pivot_id")
     leaf = (F.col("hi") - F.col("lo") + F.lit(1)) <= F.col("threshold")
-    joined = segments.join(agg, ["dataset", "lo", "hi"], "left")
+    joined = segments.join(worst, by, "left").join(pivots, by, "left")
     return joined.select(
         *SEGMENT_COLS,
         leaf.alias("is_leaf"),
-        F.when(leaf, F.col("lo_cnt") + F.col("hi_cnt") + F.coalesce(F.col("inner_cnt"), F.lit(0))).alias("n"),
-        F.when(~leaf, F.col("best.id")).alias("pivot_id"),
-        F.when(~leaf, F.col("best.value")).alias("pivot_value"),
-        F.when(~leaf, F.col("best.cnt")).alias("pivot_cnt"),
-        F.when(~leaf, F.col("best.diff")).alias("pivot_diff"),
+        (F.col("lo_cnt") + F.col("hi_cnt") + F.coalesce(F.col("inner_cnt"), F.lit(0))).alias("n"),
+        *[F.when(~leaf, F.col(c)).alias(c) for c in ("pivot_id", "pivot_value", "pivot_cnt", "pivot_diff")],
     )
 
 
@@ -256,13 +259,29 @@ def grow_split_tree(points: DataFrame, summary: DataFrame, store, max_new_levels
         big = split.filter(size > F.lit(local_limit))
         kids = children(big)
         tagged = store.save(f"tagged-{level + 1}", route(tagged, big, big_count))
-        segs = store.save(f"segments-{level + 1}", finish_level(kids, tagged))
+        segs = store.save(f"segments-{level + 1}", finish_level(kids, tagged, 2 * big_count))
         history.append(segs)
         level += 1
         new_levels += 1
     return SplitTree(segments=_union(history, points), levels=level + 1, complete=complete)
 
 
+def cut_tree(tree: SplitTree, cuts: DataFrame) -> SplitTree:
+    """The buckets of larger thresholds, read off a finished tree.
+
+    Where a segment is split does not depend on the threshold, only whether it is.  ``cuts``
+    has ``dataset, name, threshold``, none below the one that the tree was grown with; each
+    row's buckets come back as a dataset called ``name``.
+    """
+    halves = F.inline(F.array(F.struct("lo", F.col("pivot_id").alias("hi")), F.struct(F.col("pivot_id").alias("lo"), "hi")))
+    parents = _open(tree.segments).select("dataset", (F.col("hi") - F.col("lo") + 1).alias("_parent"), halves)
+    sized = tree.segments.drop("threshold").join(parents, ["dataset", "lo", "hi"], "left").join(F.broadcast(cuts), "dataset")
+    small = F.col("hi") - F.col("lo") + 1 <= F.col("threshold")
+    leaves = sized.filter(small & (F.col("_parent").isNull() | (F.col("_parent") > F.col("threshold"))))
+    names = {"dataset": F.col("name"), "is_leaf": F.lit(True), "threshold": F.col("threshold").cast("int")}
+    return SplitTree(leaves.select(*[names.get(c, F.col(c)).alias(c) for c in tree.segments.columns]), tree.levels, tree.complete)
+
+
 def _union(parts: list[DataFrame], points: DataFrame) -> DataFrame:
     if not parts:
         return points.sparkSession.createDataFrame([], SEGMENT_SCHEMA)

@@ -23,6 +23,7 @@ from monokey.operators.compat import (
     flatten_bounds,
 )
 from monokey.operators.keys import encrypt
+from monokey.operators.locate import MAX_SPLITS, key_rows
 from monokey.plans.common import dataset_rows, feed, key_for, keys_for, kept_rows, scaled
 from monokey.session import work_dir
 from monokey.sources.keyfile import export_key as write_key_file
@@ -67,7 +68,7 @@ def prefix_widths(spark: SparkSession, tables_dir: str, dataset: str = DEFAULT_D
     w = sc.select("bucket_id", "width").withColumnRenamed("bucket_id", "pos").withColumnRenamed("width", "w")
     # Pairs (i, j <= i) as an equi-join on a position sequence, not a theta join.
     per = sc.select("bucket_id", F.explode(F.sequence(F.lit(1), F.col("bucket_id"))).alias("pos"))
-    return per.join(F.broadcast(w), "pos").select(
+    return per.join(F.broadcast(w) if key_rows(sc) <= MAX_SPLITS else w, "pos").select(
         F.col("bucket_id").cast("int"), F.col("pos").cast("int"), F.col("w").alias("width"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from monokey.functions.numerals import kept_value, reject_reason, stripped
 from monokey.operators.compat import MAX_COMPAT_BUCKETS, compat_key, compat_lists, compat_problems
 from monokey.operators.encryptedfeed import EncryptedFeed
-from monokey.operators.keys import build_keys, encrypt
+from monokey.operators.keys import build_keys, cut_keys, encrypt
 from monokey.operators.store import FolderStore, list_names
 from monokey.operators.summaries import MonthlySummaries
 from monokey.plans.common import dataset_rows, feed, key_for, keys_for, kept_rows, scaled
@@ -137,9 +137,9 @@ def run_key_requests(spark: SparkSession, tables_dir: str, out_root: str | None
 
     Checks in order: the trimmed dataset name must exist exactly; the
     threshold must be at least 2; the trimmed, lower-cased mode must be
-    ``ordered`` or ``compat`` (null means ordered).  Every distinct (dataset,
-    threshold) pair of the valid requests is keyed in one build, under the
-    name ``dataset@tT``; compat keys are derived for the pairs that ask for
+    ``ordered`` or ``compat`` (null means ordered).  One build grows a tree for
+    each requested dataset, and every (dataset, threshold) pair is cut from it,
+    under the name ``dataset@tT``; compat keys are derived for the pairs that ask for
     them.  Each built request then writes its key file under ``out_root``.
     """
     raw = feed(spark, tables_dir)
@@ -162,9 +162,10 @@ def run_key_requests(spark: SparkSession, tables_dir: str, out_root: str | None
     if pairs.limit(1).count() == 0:
         return out.select("request_id", F.col("_status").alias("status"), "mode_used",
                           F.lit(None).cast("int").alias("buckets"))
-    rows = kept_rows(raw, ()).join(F.broadcast(pairs.withColumnRenamed("_ds", "dataset")), "dataset")
-    kb = build_keys(rows.select(F.col("_name").alias("dataset"), "value"),
-                    pairs.select(F.col("_name").alias("dataset"), "threshold"))
+    cuts = pairs.select(F.col("_ds").alias("dataset"), F.col("_name").alias("name"), "threshold")
+    least = cuts.groupBy("dataset").agg(F.min("threshold").alias("threshold"))
+    rows = kept_rows(raw, ()).join(F.broadcast(least.select("dataset")), "dataset")
+    kb = cut_keys(build_keys(rows, least), cuts)
     sizes = kb.key.groupBy("dataset").agg(F.count(F.lit(1)).alias("buckets"))
     want_compat = valid.filter(F.col("mode_used") == "compat").select(F.col("_name").alias("dataset")).distinct()
     compat_ok = spark.createDataFrame([], "dataset string")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monokey.functions.keymath import chord_intercept, chord_residual, predict
-from monokey.operators.keys import decrypt, encrypt
+from monokey.operators.buckets import bucket_bounds as leaves_of
+from monokey.operators.keys import decrypt, encrypt, with_thresholds
 from monokey.operators.locate import attach, locate
 from monokey.operators.points import TooFewValues, dataset_summary, rank_values as rank_op
-from monokey.operators.splittree import finish_level, root_segments, tag_roots
+from monokey.operators.splittree import cut_tree, finish_level, grow_split_tree, root_segments, tag_roots
 from monokey.operators.store import scratch_store
 from monokey.plans.common import dataset_rows, feed, key_for, strip_dataset
 from monokey.session import work_dir
@@ -324,22 +325,13 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, dataset: str = DATASET
                     thresholds: tuple[int, ...] = (16, 32, 64, 128, 256, 512, 1024, 2048)) -> DataFrame:
     """Bucket count, depth and bucket sizes of the dataset's key for several thresholds.
 
-    The values are ranked once; the ranked points are then keyed once per
-    threshold under names ``dataset@tT``, and all trees grow in one build.
+    One tree, grown for the least threshold, gives the buckets of all of them.
     """
-    from monokey.operators.buckets import bucket_bounds as leaves_of
-    from monokey.operators.keys import with_thresholds
-    from monokey.operators.splittree import grow_split_tree
-
     points, summary, store = _root(spark, tables_dir, dataset, 2)
-    names = spark.createDataFrame(
-        [(dataset, f"{dataset}@t{t}", int(t)) for t in thresholds], "dataset string, name string, threshold int")
-    copies = points.join(F.broadcast(names), "dataset").select(F.col("name").alias("dataset"), "id", "value", "cnt")
-    copies = store.save("sweep-points", copies)
-    per = names.select(F.col("name").alias("dataset"), "threshold")
-    sums = store.save("sweep-summary", with_thresholds(dataset_summary(copies), per))
-    tree = grow_split_tree(copies, sums, scratch_store(spark, "sweep"))
-    b = leaves_of(tree)
+    tree = grow_split_tree(points, store.save("sweep-summary", with_thresholds(summary, min(thresholds))), store)
+    cuts = spark.createDataFrame([(dataset, f"{dataset}@t{t}", int(t)) for t in thresholds], "dataset string, name string, threshold int")
+    b = leaves_of(cut_tree(tree, cuts))
+    per = cuts.select(F.col("name").alias("dataset"), "threshold")
     agg = b.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("buckets"), F.max("depth").cast("int").alias("max_depth"),
         F.min("points").alias("min_points"), F.max("points").alias("max_points"),
