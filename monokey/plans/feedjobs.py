@@ -247,17 +247,28 @@ def upsert_encrypted_measurements(spark: SparkSession, tables_dir: str, dataset:
     The feed is merged in two batches, loaded before and after ``cut``.  Each
     merge writes a new version of the target table.  Called again with the same
     ``out_dir``, the job goes on from the newest whole version, under the key
-    stored beside it; values outside that key have no ciphertext.
+    that was stored for it.  If that key doesn't cover all new values, a new one
+    does, and the stored rows are encrypted again.
     """
     raw = feed(spark, tables_dir).filter(F.col("dataset") == F.lit(dataset))
     store = FolderStore(spark, f"{(out_dir or work_dir(spark, 'upsert')).rstrip('/')}/{dataset}")
-    key = store.load("key") if store.has("key") else store.save("key", key_for(kept_rows(raw), threshold).key)
-    staged = raw.select("dataset", "record_id", "loaded_at", kept_value(F.col("value")).alias("value"))
-    enc = encrypt(staged, key).select("record_id", "loaded_at", "value", "encrypted_value")
-    c = F.to_timestamp_ntz(F.lit(cut))
     whole = [int(n[1:]) for n in list_names(spark, store.folder) if n[1:].isdigit() and store.has(n)]
     version = max(whole, default=-1)
     target = store.load(f"v{version}") if whole else None
+    staged = raw.select("dataset", "record_id", "loaded_at", kept_value(F.col("value")).alias("value"))
+    columns = ["record_id", "loaded_at", "value", "encrypted_value"]
+    # A key is named by the first version that it serves.
+    key = next((store.load(f"key-{v}") for v in range(version, -1, -1) if store.has(f"key-{v}")), None)
+    if key is None or not encrypt(staged, key).filter("value IS NOT NULL AND encrypted_value IS NULL").isEmpty():
+        values = staged.select("dataset", "value")
+        if target is not None:
+            target = target.withColumn("dataset", F.lit(dataset))
+            values = values.unionByName(target.select("dataset", "value"))
+        key = store.save(f"key-{version + 1}", key_for(values.filter("value IS NOT NULL"), threshold).key)
+        if target is not None:
+            target = encrypt(target.drop("encrypted_value"), key).select(columns)
+    enc = encrypt(staged, key).select(columns)
+    c = F.to_timestamp_ntz(F.lit(cut))
     for batch in (enc.filter(F.col("loaded_at") < c), enc.filter(F.col("loaded_at") >= c)):
         version += 1
         target = store.save(f"v{version}", merge_latest(target, batch))

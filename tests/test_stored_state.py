@@ -21,6 +21,21 @@ def test_upsert_goes_on_from_the_stored_table(spark, data_dir, tmp_path):
     assert sorted(feedjobs.upsert_encrypted_measurements(spark, f"{tmp_path}/later", "store.qty", 8, str(tmp_path)).collect()) == first
 
 
+def test_upsert_renews_a_key_that_new_values_leave(spark, tmp_path):
+    """Stored rows move to the new key, so that all ciphertexts follow the values."""
+    def load(name, rows):
+        columns = "record_id bigint, dataset string, value string, loaded_at timestamp_ntz"
+        table = spark.createDataFrame([(i, "d", v, datetime(2026, month, 1)) for i, v, month in rows], columns)
+        table.write.parquet(f"{tmp_path}/{name}/measurements.parquet")
+        found = feedjobs.upsert_encrypted_measurements(spark, f"{tmp_path}/{name}", "d", 4, f"{tmp_path}/out").collect()
+        return sorted((r.value, r.encrypted_value, r.record_id) for r in found if r.value is not None), len(found)
+
+    load("first", [(i, str(i), 1) for i in range(9)])
+    rows, count = load("second", [(20, "99.5", 2), (3, "-7", 5), (4, "n/a", 5)])
+    assert count == 10 and [r[2] for r in rows] == [3, 0, 1, 2, 5, 6, 7, 8, 20]
+    assert all(a[1] < b[1] for a, b in zip(rows, rows[1:]))
+
+
 def test_bucket_counts_are_stored_by_dataset(spark, data_dir, tmp_path):
     run = lambda name: sorted(feedjobs.incremental_bucket_counts(spark, f"{data_dir}/sf0.001", name, 8, out_dir=str(tmp_path)).collect())
     first, other = run("store.qty"), run("billing.invoice_total")
