@@ -1,12 +1,9 @@
 """Order statistics answered on ciphertexts.
 
 An ordered key splits the ciphertext line into bucket intervals, and each
-ciphertext belongs to one of them (the upper one on a shared boundary).  So
-"how many rows have a ciphertext at or below e" is the number of rows in
-earlier buckets (a running sum over the key's buckets) plus those of e's own
-bucket at or below e.  Only that one bucket's distinct ciphertexts (at most
-T of them) are compared with e, so range counts, medians and range joins
-never compare every row with every probe.
+ciphertext belongs to one of them (the upper one on a shared boundary).  So the
+k-th smallest ciphertext is found on a running sum over the key's buckets, and
+only the distinct ciphertexts of its own bucket (at most T of them) are ordered.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monokey.operators.locate import MAX_SPLITS, locate
+from monokey.operators.locate import locate
 
 _INF = float("inf")
 
@@ -39,23 +36,6 @@ def bucket_prefix(located: DataFrame, key: DataFrame) -> DataFrame:
     return full.withColumn("before", F.coalesce(F.sum("own").over(before), F.lit(0)))
 
 
-def rows_at_or_below(queries: DataFrame, located: DataFrame, prefix: DataFrame, key: DataFrame) -> DataFrame:
-    """Rows whose ciphertext is at or below (or, with ``strict``, below) each query bound.
-
-    ``queries`` has ``dataset, qid, e, strict``; ``e`` may be -inf or +inf.
-    Returns ``dataset, qid, rows``.
-    """
-    q = locate(queries, "e", key, "min_encrypted_value", "bucket_id")
-    q = q.join(F.broadcast(prefix) if prefix.count() <= MAX_SPLITS else prefix, ["dataset", "bucket_id"], "left")
-    inside = located.select("dataset", "bucket_id", "c", "cnt")
-    qsmall = q.select("dataset", "bucket_id", "qid", "e", "strict")
-    j = qsmall.join(inside, ["dataset", "bucket_id"])
-    hit = F.when(F.col("strict"), F.col("c") < F.col("e")).otherwise(F.col("c") <= F.col("e"))
-    partial = j.filter(hit).groupBy("dataset", "qid").agg(F.sum("cnt").alias("_part"))
-    out = q.join(partial, ["dataset", "qid"], "left")
-    return out.select("dataset", "qid", (F.coalesce("before", F.lit(0)) + F.coalesce("_part", F.lit(0))).alias("rows"))
-
-
 def kth_smallest(located: DataFrame, prefix: DataFrame, ks: DataFrame) -> DataFrame:
     """The k-th smallest ciphertext (rows counted with repeats) per dataset.
 

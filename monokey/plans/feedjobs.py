@@ -16,7 +16,8 @@ from monokey.functions.numerals import kept_value, reject_reason, stripped
 from monokey.operators.compat import MAX_COMPAT_BUCKETS, compat_key, compat_lists, compat_problems
 from monokey.operators.encryptedfeed import EncryptedFeed
 from monokey.operators.keys import build_keys, cut_keys, encrypt
-from monokey.operators.store import FolderStore, list_names
+from monokey.operators.running import in_blocks, running_sums
+from monokey.operators.store import FolderStore, list_names, scratch_store
 from monokey.operators.summaries import MonthlySummaries
 from monokey.plans.common import dataset_rows, feed, key_for, keys_for, kept_rows, scaled
 from monokey.plans.compatjobs import write_compat_key
@@ -275,6 +276,37 @@ def upsert_encrypted_measurements(spark: SparkSession, tables_dir: str, dataset:
     return target.select("record_id", "loaded_at", "value", "encrypted_value")
 
 
+def key_drift_report(spark: SparkSession, tables_dir: str, cut: str = CUT) -> DataFrame:
+    """Per dataset, how many values loaded since ``cut`` lie outside the range that its earlier values span."""
+    early = F.col("loaded_at") < F.to_timestamp_ntz(F.lit(cut))
+    rows = feed(spark, tables_dir).select("dataset", early.alias("early"), kept_value(F.col("value")).alias("value"))
+    old = F.when(F.col("early"), F.col("value"))
+    spans = rows.groupBy("dataset").agg(F.min(old).alias("low"), F.max(old).alias("high"), F.count_if(~F.col("early") & F.col("value").isNotNull()).alias("new_rows"))
+    new = rows.filter("NOT early AND value IS NOT NULL").join(spans.drop("new_rows"), "dataset")
+    outside = new.groupBy("dataset").agg(F.count_if(F.col("value") < F.col("low")).alias("below"), F.count_if(F.col("value") > F.col("high")).alias("above"))
+    keyed = lambda count: F.when(F.col("low") < F.col("high"), F.coalesce(count, F.lit(0))).alias(count)
+    report = spans.join(outside, "dataset", "left").select("dataset", "new_rows", keyed("below"), keyed("above"))
+    return report.withColumn("outside_share", F.try_divide(F.col("below") + F.col("above"), F.col("new_rows")))
+
+
+def encrypt_hiding_frequencies(spark: SparkSession, tables_dir: str, out_dir: str | None = None, step: int = 16) -> DataFrame:
+    """Encrypt every dataset so that order is kept but no two rows share a ciphertext.
+
+    A row's ciphertext is its place among the dataset's rows, times ``step``; rows with
+    equal values take their places in random order.  Writes the ciphertexts to ``rows`` and
+    each distinct value's least and greatest ciphertext to ``key``.
+    """
+    order = ["value", "mix", "record_id", "loaded_at"]
+    rows = kept_rows(feed(spark, tables_dir)).withColumn("mix", F.rand()).withColumn("one", F.lit(1))
+    blocks = in_blocks(rows, "dataset", order, scratch_store(spark, "mixed"), "rows")
+    placed = running_sums(blocks, "dataset", order, {"place": "one"})
+    placed = placed.select("record_id", "dataset", "loaded_at", "value", (F.col("place") * step).alias("encrypted_value"))
+    store = FolderStore(spark, out_dir or work_dir(spark, "one-to-one"))
+    store.save("rows", placed.drop("value"))
+    store.save("key", placed.groupBy("dataset", "value").agg(F.min("encrypted_value").alias("least"), F.max("encrypted_value").alias("greatest")))
+    return placed
+
+
 def running_value_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """After each load month, every dataset's kept rows, distinct values, median and 99th percentile so far.
 

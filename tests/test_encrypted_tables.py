@@ -101,3 +101,46 @@ def test_exposure_equals_plain_matching(spark, data_dir, scale):
             expected[name] = (m, n, exact, close)
     found = {r[0]: tuple(r)[1:] for r in cipherjobs.rank_matching_exposure(spark, f"{data_dir}/{scale}").collect()}
     assert found == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_drift_equals_plain_counts(spark, data_dir, scale):
+    rows, expected = by_dataset(data_dir, scale), {}
+    for name in pd.read_parquet(f"{data_dir}/{scale}/measurements.parquet").dataset.unique():
+        old, new = ([v for _, at, v in rows[name] if (at < CUT) == early] for early in (True, False))
+        below = above = share = None
+        if len(set(old)) > 1:
+            below, above = sum(v < min(old) for v in new), sum(v > max(old) for v in new)
+            share = (below + above) / len(new) if new else None
+        expected[name] = (len(new), below, above, share)
+    assert {r[0]: tuple(r)[1:] for r in feedjobs.key_drift_report(spark, f"{data_dir}/{scale}").collect()} == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_probe_answers_equal_plaintext_answers(spark, data_dir, scale):
+    values = sorted(v for *_, v in by_dataset(data_dir, scale)[D])
+    found = {r.probe_id: r for r in cipherjobs.decrypt_probe_answers(spark, f"{data_dir}/{scale}").collect()}
+    probes = [p for p in spark.read.parquet(f"{data_dir}/{scale}/range_probes.parquet").collect() if p.dataset.strip(" ") == D]
+    assert set(found) == {p.probe_id for p in probes}
+    for p in probes:
+        above = lambda v: p.lo is None or (v >= p.lo if p.lo_inclusive else v > p.lo)
+        below = lambda v: p.hi is None or (v <= p.hi if p.hi_inclusive else v < p.hi)
+        inside, answer = [v for v in values if above(v) and below(v)], found[p.probe_id]
+        assert answer.matches == len(inside) and answer.honoured
+        assert [answer.lowest_value, answer.highest_value] == (pytest.approx([inside[0], inside[-1]]) if inside else [None, None])
+
+
+def test_frequencies_are_hidden(spark, data_dir, tmp_path):
+    found = feedjobs.encrypt_hiding_frequencies(spark, f"{data_dir}/sf0.01", str(tmp_path)).toPandas()
+    plain = by_dataset(data_dir, "sf0.01")
+    assert set(found.dataset) == {name for name, rows in plain.items() if rows}
+    for name, rows in found.groupby("dataset"):
+        rows = rows.sort_values("encrypted_value")
+        assert rows.value.is_monotonic_increasing and set(rows.encrypted_value.diff()[1:]) <= {16}
+        assert sorted(zip(rows.record_id, rows.value)) == sorted((i, v) for i, _, v in plain[name])
+        for _, equal in rows.groupby("value"):
+            if len(equal) >= 1000:
+                assert abs(equal.encrypted_value.corr(equal.record_id, "spearman")) < 0.15
+    written = spark.read.parquet(f"{tmp_path}/rows").toPandas()
+    assert "value" not in written and set(zip(written.dataset, written.encrypted_value)) == set(zip(found.dataset, found.encrypted_value))
+    assert spark.read.parquet(f"{tmp_path}/key").count() == len(found.groupby(["dataset", "value"]))
