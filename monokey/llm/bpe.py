@@ -12,11 +12,11 @@ import hashlib
 import json
 import os
 import re
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from monokey.llm.texts import map_texts
 
@@ -24,6 +24,8 @@ from monokey.llm.texts import map_texts
 KEPT_WORDS = 150_000
 #: The vocabulary's split pattern for lower-cased ASCII text.
 ASCII_WORDS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Words of more bytes are merged through a heap; for shorter ones a plain search is faster.
+LONG = 500
 NO_RANK = 2**62
 NEVER = np.int64(NO_RANK)
 
@@ -129,6 +131,8 @@ class WordBpe:
 
     def merge(self, word: bytes) -> list[int]:
         """Exact merging: lowest rank first, leftmost first."""
+        if len(word) > LONG:
+            return self.merge_long(word)
         tokens, rank = [self.ids[word[i : i + 1]] for i in range(len(word) - 2)] + [self.ids[word[-2:]]], self.merges.get
         ranks = [rank(pair, NO_RANK) for pair in zip(tokens, tokens[1:])]
         while ranks and (least := min(ranks)) < NO_RANK:
@@ -141,6 +145,31 @@ class WordBpe:
                 ranks[at] = rank((tokens[at], tokens[at + 1]), NO_RANK)
         return tokens
 
+    def merge_long(self, word: bytes) -> list[int]:
+        """The same for words of any length: pairs wait in a heap, so that no merge reads the whole word."""
+        tokens, rank = [self.ids[word[i : i + 1]] for i in range(len(word) - 2)] + [self.ids[word[-2:]]], self.merges.get
+        size = len(tokens)
+        ranks = [rank(pair, NO_RANK) for pair in zip(tokens, tokens[1:])] + [NO_RANK]
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        waiting = [(r, at) for at, r in enumerate(ranks) if r < NO_RANK]
+        heapify(waiting)
+        while waiting:
+            least, at = heappop(waiting)
+            if ranks[at] != least:
+                continue
+            gone = after[at]
+            tokens[at], tokens[gone], ranks[gone] = self.made[least], -1, NO_RANK
+            after[at] = after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0:
+                    right = after[left]
+                    ranks[left] = rank((tokens[left], tokens[right]), NO_RANK) if right < size else NO_RANK
+                    if ranks[left] < NO_RANK:
+                        heappush(waiting, (ranks[left], left))
+        return [token for token in tokens if token >= 0]
+
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         """Tokens of each word; a word is its bytes and a final space."""
         proposed = [self.propose(w) for w in words]
