@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from random import Random
 from typing import NamedTuple
 
@@ -15,16 +16,18 @@ INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Blocks that end an open one of the same kind.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
+#: A comment, a tag or a declaration.  A tag whose attributes hold no angle brackets is matched whole, else up to its name.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^<>\"']|\"[^<>\"]*\"|'[^<>']*')*+>)?|<[!?][^>]*>",
     re.S | re.I,
 )
+STOPS = re.compile("[>\"']")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 NAME_PARTS = re.compile(r"[a-z]+")
 
 
 class Block(NamedTuple):
-    """Text of a leaf, the names of the elements around it, and its characters inside links."""
+    """Text of a leaf, the different names of the elements around it, and its characters inside links."""
 
     text: str
     path: tuple[str, ...]
@@ -41,33 +44,65 @@ class Tag(NamedTuple):
     attributes: str = ""
 
 
+def tag_end(page: str, at: int, known: dict[int, int]) -> int:
+    """End of the tag whose attributes start at ``at``: after the first ``>`` that is not quoted, or else after any.
+
+    ``known`` keeps what was found for each quote, so that no part of a page is read again
+    for every tag before it.
+    """
+    start, quotes, end = at, [], 0
+    while not end and (stop := STOPS.search(page, at)):
+        if stop[0] == ">":
+            end = stop.end()
+        elif stop.start() in known:
+            end = known[stop.start()]
+            break
+        else:
+            quotes.append(stop.start())
+            at = page.find(stop[0], stop.end()) + 1
+            if not at:
+                break
+    known.update(dict.fromkeys(quotes, end))
+    return end or page.find(">", start) + 1
+
+
 def tags(page: str) -> list[Tag]:
-    """Tags of a page in order."""
+    """Tags of a page in order; the time grows with the page's length, whatever it holds."""
     found: list[Tag] = []
     opened: list[tuple[str, int]] = []
-    at = 0
-    while tag := MARKUP.search(page, at):
+    hidden, known = Counter(), {}
+    at, last = 0, page.rfind(">") + 1
+    while tag := MARKUP.search(page, at, last):
         at, ends, name = tag.end(), tag[1] == "/", (tag[2] or "").lower()
-        empty = tag[0].endswith("/>")
+        if name and not tag[3]:
+            at = tag_end(page, at, known)
+        elif tag[0].startswith("<!--") and not (tag[0].endswith("-->") and len(tag[0]) > 6):
+            at = len(page)
+        attributes = page[tag.end(2) : at - 1] if name else ""
+        empty = page[at - 2 : at] == "/>"
         if name in HIDDEN:
-            if ends:
-                k = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == name), None)
-                if k is not None:
-                    first = opened[k][1]
-                    start = found[first].start
-                    del opened[k:], found[first:]
-                    found.append(Tag(start, at))
-                    continue
-            elif not (empty and name == "svg"):
+            if ends and hidden[name]:
+                closed = ""
+                while closed != name:
+                    closed, first = opened.pop()
+                    hidden[closed] -= 1
+                start = found[first].start
+                del found[first:]
+                found.append(Tag(start, at))
+                continue
+            if not ends and not (empty and name == "svg"):
                 opened.append((name, len(found)))
+                hidden[name] += 1
             name = ""
         elif name in RAW and not ends:
             # Only inside a drawing can these elements be empty.
-            if not (empty and any(o == "svg" for o, _ in opened)):
+            if not (empty and hidden["svg"]):
                 end = RAW[name].search(page, at)
                 at = end.end() if end else len(page)
             name = ""
-        found.append(Tag(tag.start(), at, name, ends, tag[3] or ""))
+        found.append(Tag(tag.start(), at, name, ends, attributes))
+    if (comment := page.find("<!--", at)) >= 0:
+        found.append(Tag(comment, len(page)))
     return found
 
 
@@ -79,6 +114,7 @@ def blocks(page: str) -> list[Block]:
     """
     found: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
+    around: Counter[str] = Counter()
     parts: list[str] = []
     links = linked = last = 0
 
@@ -86,10 +122,18 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            found.append(Block(text, tuple(n for _, names in stack for n in names), linked))
+            found.append(Block(text, tuple(around), linked))
         parts.clear()
         linked = 0
 
+    def leave() -> str:
+        name, names = stack.pop()
+        for n in names:
+            around[n] -= 1
+            if not around[n]:
+                del around[n]
+        return name
+
     for start, end, name, ends, attributes in tags(page):
         if start > last:
             parts.append(page[last:start])
@@ -105,15 +149,16 @@ def blocks(page: str) -> list[Block]:
         if name in VOID:
             continue
         if ends:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if at is not None:
-                del stack[at:]
+            if name in around:
+                while leave() != name:
+                    pass
                 links = 0
         else:
             if stack and name in SIBLINGS and stack[-1][0] == name:
-                stack.pop()
+                leave()
             named = " ".join("".join(m) for m in NAMES.findall(attributes)).lower() if attributes else ""
             stack.append((name, (name, *("." + p for p in NAME_PARTS.findall(named)))))
+            around.update(stack[-1][1])
     parts.append(page[last:])
     close()
     return found
@@ -160,7 +205,7 @@ def layout(random: Random) -> tuple[str, set[str]]:
         plain = tag in ("article", "main") and random.random() < 0.7
         parts = [f"<{tag}>" if plain else f'<{tag} class="{name}">']
         for i in range(random.randint(1, 25)):
-            text = sentence(1, random.choice([4, 15, 120]))
+            text = sentence(1, random.choice([4, 15, 120])) if random.random() < 0.97 else " ".join([word()] * random.randint(5, 120))
             main.add(text)
             kind = "h1" if i == 0 and random.random() < 0.8 else random.choice(["p"] * 12 + ["h2", "li", "blockquote", "td", "pre"])
             parts.append(f"<{kind}>{text}</{kind}>")

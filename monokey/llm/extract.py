@@ -35,8 +35,9 @@ def vector(block: Block, out: np.ndarray) -> None:
     for name in block.path:
         out[place(name, PATH)] = 1
     words = block.text.lower().split()
-    # All words count; the root keeps those of a long block from outweighing all else.
-    out[PATH:-4] = np.bincount([place(word, WORDS) for word in words], minlength=WORDS) * 0.3 / np.sqrt(len(words))
+    # All words count, but a long block weighs no more than a short one, nor does a word repeated in it.
+    counts = np.bincount([place(word, WORDS) for word in words], minlength=WORDS)
+    out[PATH:-4] = counts * 0.3 / np.sqrt(counts @ counts)
     size = len(block.text)
     out[-4:] = np.log1p(size) / 5, min(1, block.linked / size), np.log1p(len(words)) / 4, block.text[-1] in ".!?"
 
@@ -56,8 +57,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def read(x: np.ndarray, real: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of one direction; padding leaves the state at zero.  Also what learning needs."""
+def read(x: np.ndarray, real: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+    """States of one direction; padding leaves the state at zero.  Also what learning needs, if asked for."""
     drive, h = x @ w + b, np.zeros((x.shape[1], STATE), np.float32)
     c, states, kept = h, [], []
     for step, mask in zip(drive, real[:, :, None], strict=True):
@@ -67,7 +68,8 @@ def read(x: np.ndarray, real: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.nd
         c = (f * old + i * g) * mask
         h = o * np.tanh(c)
         states.append(h)
-        kept.append((i, f, o, g, old, c, before))
+        if learning:
+            kept.append((i, f, o, g, old, c, before))
     return np.array(states), kept
 
 
@@ -85,9 +87,9 @@ def unread(x: np.ndarray, real: np.ndarray, u: np.ndarray, kept: list, error: np
     return [x.reshape(-1, SIZE).T @ flat, du, flat.sum(0)]
 
 
-def forward(x: np.ndarray, real: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list, list]:
-    ahead, kept_ahead = read(x, real, *weights[:3])
-    back, kept_back = read(x[::-1], real[::-1], *weights[3:6])
+def forward(x: np.ndarray, real: np.ndarray, weights: list[np.ndarray], learning: bool = False) -> tuple[np.ndarray, np.ndarray, list, list]:
+    ahead, kept_ahead = read(x, real, *weights[:3], learning)
+    back, kept_back = read(x[::-1], real[::-1], *weights[3:6], learning)
     states = np.concatenate([ahead, back[::-1]], 2)
     return sigmoid(states @ weights[6] + x @ weights[7] + weights[8]), states, kept_ahead, kept_back
 
@@ -111,7 +113,7 @@ def learn(pages: int = PAGES, rounds: int = ROUNDS, seed: int = 7) -> list[np.nd
             truth = np.zeros_like(real)
             for i, (_, labels) in enumerate(group):
                 truth[: len(labels), i] = labels
-            chance, states, ahead, back = forward(x, real, weights)
+            chance, states, ahead, back = forward(x, real, weights, learning=True)
             error = (chance - truth) * real / real.sum()
             spread = error[:, :, None] * weights[6]
             gradients = [

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 from random import Random
+from time import monotonic
 
 import numpy as np
 import pytest
@@ -148,6 +149,20 @@ def test_token_ids_equal_the_library(docs, texts):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_words_merge_alike():
+    """Also one word of a million letters, in seconds."""
+    random, model = Random(6), bpe.WordBpe(bpe.tokenizer_spec())
+    for size in [*range(2, 40), 300, 500]:
+        for letters in ("abe", "etaoinshrdlu", "é中x"):
+            word = "".join(random.choices(letters, k=size)).encode()[:499] + b" "
+            assert model.merge_long(word) == model.merge(word)
+    start = monotonic()
+    word = "".join(random.choices("etaoinshrdlu", k=10**6))
+    ids, _ = model.encode_chunks([word.encode()])[word.encode()]
+    assert ids == b"".join(t.to_bytes(4, "little") for t in model.library.encode(word, add_special_tokens=False).ids)
+    assert monotonic() - start < 60
+
+
 def test_suffix_tree_scores(docs, texts):
     learned = F.col("doc_id") % 3 != 0
     counts = suffixtree.count_words(docs, learned)
@@ -222,6 +237,24 @@ def test_left_out_elements_keep_the_rest(before):
     assert [b.text for b in blocks("<p>One</p><script>if (a) '<p>no</p>'")] == ["One"]
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a '>", "<a \"<'>", "<div>x", "</p>", "<svg>", "<!", "<i '\"", "<p>x"])
+def test_broken_pages_take_time_by_their_length(part):
+    """Made-up broken markup of 300,000 characters."""
+    start = monotonic()
+    blocks(part * (300_000 // len(part)))
+    assert monotonic() - start < 20
+
+
+def test_quoted_ends_of_tags():
+    assert [b.text for b in blocks("<p title='a > b'>One<p title=\"<i>\">Two<p title='>Three</p>")] == ["One", "Two", "Three"]
+    assert [b.text for b in blocks("<p>One</p><!-- > --><p>Two</p><!-- no <p>no</p>")] == ["One", "Two"]
+
+
+def test_repeated_word_weighs_like_others():
+    one, many = extract.padded([blocks("<p>barley</p><p>" + "barley " * 900 + "</p>")])[0][:, 0, extract.PATH : -4]
+    assert np.allclose(one, many)
+
+
 def test_all_words_of_a_block_count():
     start = "one two three four five six seven eight "
     found = blocks(f"<p>{start}accept all cookies</p><p>{start}barley oats harvest</p>")
