@@ -1,13 +1,16 @@
-"""Quality rules whose cutoffs are tested, so that they reject few good texts in any length class.
-
-Each rule rejects texts whose share of symbols, repeated words and the like lies above a
-cutoff.  A cutoff is used only if labelled good texts show, by an exact binomial test,
-that it rejects at most a stated share of good texts; the tests' error rate is divided by
-their number (Bonferroni).  The lowest cutoff that passes is taken for each class and rule.
+"""Quality rules whose cutoffs are tested, so that they reject few good texts of any length.
+
+A text's severity is the largest of its measures (share of symbols, repeated words and the
+like), each in units of what is suspicious.  One cutoff on the severity is the joint verdict
+of all rules.  For each stratum of text lengths, cutoffs are tested from the laxest to the
+strictest on labelled good texts: an exact binomial test must show that a cutoff rejects at
+most a stated share of them.  The first that fails ends the sequence, so the order needs no
+correction; the error rate is divided by the number of strata (Bonferroni).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,17 +19,18 @@ from pyspark.sql import functions as F
 from monokey.llm.texts import stored
 
 WHITE = r"[ \t\n\x0B\f\r]+"
-#: Measures that the rules compare with a cutoff, each between 0 and 1 or a few.
+#: Measures that the rules compare, and the value of each from which a text is suspicious.
 MEASURES = {
-    "symbols": "n_symbols / greatest(word_chars, 1)",
-    "shouts": "n_shouts / greatest(n_words, 1)",
-    "repeats": "n_repeat_words / greatest(n_words, 1)",
-    "same_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "n_symbols / greatest(word_chars, 1)": 0.05,
+    "n_shouts / greatest(n_words, 1)": 0.05,
+    "n_repeat_words / greatest(n_words, 1)": 0.25,
+    "n_dup_lines / greatest(n_lines, 1)": 0.25,
 }
-CUTOFFS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.8)
+#: Cutoffs on the severity in the order of their tests.
+CUTOFFS = (8.0, 6.0, 5.0, 4.0, 3.0, 2.5, 2.0, 1.6, 1.3, 1.0)
 #: Upper word counts of the length classes; the last class is open.
 CLASSES = (150, 500, 2000)
-#: Share of good texts that all rules together may reject in a class, and the chance that any test errs.
+#: Share of good texts that the rules may reject in a stratum, and the chance that this fails in any stratum.
 REJECTED, ERROR = 0.02, 0.05
 
 
@@ -88,6 +92,15 @@ def length_class() -> Column:
     return sum((F.when(F.col("n_words") >= n, 1).otherwise(0) for n in CLASSES), F.lit(0))
 
 
+def severity() -> Column:
+    return F.greatest(*(F.expr(value) / unit for value, unit in MEASURES.items()))
+
+
+def base_failed() -> Column:
+    """Too short, or mostly repeats."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def at_most(k: Column, n: Column, share: float) -> Column:
     """Natural logarithm of the chance of at most k successes in n trials that each succeed with the given share."""
     odds = F.log(F.lit(share / (1 - share)))
@@ -102,37 +115,53 @@ def at_most(k: Column, n: Column, share: float) -> Column:
     return F.aggregate(steps, F.struct(none.alias("term"), none.alias("total")), add, lambda done: done["total"])
 
 
+def merge_classes(sizes: list[int], least: int) -> list[int]:
+    """The stratum of each length class: neighbours are merged until each stratum has ``least`` texts, if all have."""
+    strata, stratum, texts = [], 0, 0
+    for i, size in enumerate(sizes):
+        strata.append(stratum)
+        texts += size
+        if texts >= least and sum(sizes[i + 1 :]) >= least:
+            stratum, texts = stratum + 1, 0
+    return strata
+
+
 def safe_cutoffs(good: DataFrame, rejected: float = REJECTED, error: float = ERROR) -> DataFrame:
-    """For each length class the lowest cutoff of each measure that passes its test, null if none does."""
-    tests = (len(CLASSES) + 1) * len(MEASURES) * len(CUTOFFS)
-    over = [F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff"), F.count_if(F.expr(v) > c).alias("k")) for m, v in MEASURES.items() for c in CUTOFFS]
-    counts = good.groupBy(length_class().alias("class")).agg(F.count("*").alias("n"), F.array(*over).alias("over")).select("class", "n", F.inline("over"))
-    share = rejected / len(MEASURES)
-    passed = (F.col("k") < share * F.col("n")) & (at_most(F.col("k"), F.col("n"), share) <= F.log(F.lit(error / tests)))
-    lowest = [F.min(F.when(passed & (F.col("measure") == m), F.col("cutoff"))).alias(f"most_{m}") for m in MEASURES]
-    return counts.groupBy("class").agg(*lowest)
+    """(class, most): the highest severity that each length class allows, null if no cutoff passes its test.
+
+    ``good`` has the statistics of labelled good texts.  Even a cutoff that rejects none of
+    them needs a few hundred to pass, so classes with fewer share a cutoff with their neighbours.
+    """
+    classes = len(CLASSES) + 1
+    level = error / classes
+    sizes = dict(good.groupBy(length_class()).count().collect())
+    strata = merge_classes([sizes.get(c, 0) for c in range(classes)], math.ceil(math.log(level) / math.log(1 - rejected)))
+    of_class = F.array(*map(F.lit, strata))
+    over = [F.struct(F.lit(i).alias("place"), F.count_if(severity() > c).alias("k")) for i, c in enumerate(CUTOFFS)]
+    counts = good.groupBy(F.get(of_class, length_class()).alias("stratum")).agg(F.count("*").alias("n"), F.array(*over).alias("over"))
+    tests = counts.select("stratum", "n", F.inline("over"))
+    passed = (F.col("k") < rejected * F.col("n")) & (at_most(F.col("k"), F.col("n"), rejected) <= math.log(level))
+    steps = tests.groupBy("stratum").agg(F.coalesce(F.min(F.when(~passed, F.col("place"))), F.lit(len(CUTOFFS))).alias("steps"))
+    most = F.get(F.array(*map(F.lit, CUTOFFS)), F.col("steps") - 1)
+    every = good.sparkSession.range(classes).select(F.col("id").cast("int").alias("class"), F.get(of_class, F.col("id").cast("int")).alias("stratum"))
+    return every.join(steps, "stratum", "left").select("class", most.alias("most"))
 
 
 def apply_rules(stats: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add ``base_failed`` (too short or mostly repeats) and ``kept``.
+    """Add ``base_failed`` and ``kept``; where a class has no cutoff, only the base rule rejects.
 
-    A class without a tested cutoff for a measure doesn't use that rule.  The cutoffs
-    have one row for each length class.
+    ``cutoffs`` has one row for each length class.
     """
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    fine = [F.coalesce(F.expr(value) <= F.col(f"most_{m}"), F.lit(True)) for m, value in MEASURES.items()]
     rows = stats.withColumn("class", length_class()).join(F.broadcast(cutoffs), "class", "left")
-    kept = ~failed
-    for rule in fine:
-        kept &= rule
-    return rows.select(*stats.columns, failed.alias("base_failed"), kept.alias("kept"))
+    fine = F.coalesce(severity() <= F.col("most"), F.lit(True))
+    return rows.select(*stats.columns, base_failed().alias("base_failed"), (~base_failed() & fine).alias("kept"))
 
 
 def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Statistics and verdict for every document; labelled good documents are the holdout of the tests."""
+    """Statistics and verdict for every document; labelled good documents that pass the base rule are the holdout of the tests."""
     stats = stored(measure(spark.read.parquet(f"{tables}/documents.parquet")), "text-statistics")
     labels = spark.read.parquet(f"{tables}/labels.parquet").filter("quality = 1").select("doc_id")
-    cutoffs = safe_cutoffs(stats.join(labels, "doc_id", "left_semi"))
+    cutoffs = safe_cutoffs(stats.filter(~base_failed()).join(labels, "doc_id", "left_semi"))
     return apply_rules(stats, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
