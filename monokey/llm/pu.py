@@ -7,6 +7,8 @@ would mean overfitting (non-negative risk estimator).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from monokey.llm.texts import stored
 
 #: Most labelled positives and unlabelled texts that a classifier is fitted on.
 POSITIVES, UNLABELLED = 4000, 8000
+#: From pairs of weights and cuts to the numbers of unlabelled texts that reach each cut, and of all.
+Count = Callable[[list[tuple[np.ndarray, np.ndarray]]], list[np.ndarray]]
 
 
 class Ones:
@@ -109,29 +113,43 @@ def score(x: np.ndarray | Ones, weights: np.ndarray) -> np.ndarray:
     return sigmoid(x @ weights[:-1] + weights[-1])
 
 
-def estimate_prior(positive: np.ndarray | Ones, unlabelled: np.ndarray | Ones) -> float:
+def count_above(scores: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """How many scores reach each cut, and last how many there are."""
+    return len(scores) - np.searchsorted(np.sort(scores), np.append(cuts, -np.inf))
+
+
+def estimate_prior(positive: np.ndarray | Ones, unlabelled: np.ndarray | Ones, count: Count | None = None) -> float:
     """Share of positives among the unlabelled.
 
     A classifier of positives against unlabelled ranks the half of the examples that it
     has not seen.  Above any rank, the unlabelled share is at least the prior times the
     positive share, and equals it where no negatives rank that high.
+
+    ``count`` takes the weights and cuts learned from each half and returns ``count_above``
+    for each; without it the given unlabelled rows are counted.
     """
-    estimates = []
+    halves = []
     for k in (0, 1):
         w = fit(positive[k::2], unlabelled[k::2], 0.5, steps=150, decay=1e-3)
-        sp, su = (np.sort(score(x[1 - k :: 2], w)) for x in (positive, unlabelled))
-        cuts = np.quantile(sp, np.linspace(0.1, 0.7, 13))
-        above_p, above_u = (1 - np.searchsorted(s, cuts) / len(s) for s in (sp, su))
+        held = score(positive[1 - k :: 2], w)
+        halves.append((w, held, np.quantile(held, np.linspace(0.1, 0.7, 13))))
+    if count:
+        counts = count([(w, cuts) for w, _, cuts in halves])
+    else:
+        counts = [count_above(score(unlabelled[1 - k :: 2], w), cuts) for k, (w, _, cuts) in enumerate(halves)]
+    estimates = []
+    for (_, held, cuts), found in zip(halves, counts, strict=True):
+        above_p, above_u = count_above(held, cuts)[:-1] / len(held), found[:-1] / found[-1]
         # A third of the sampling error makes up for taking the least of noisy ratios.
-        estimates.append(np.min((above_u + np.sqrt(above_u / len(su)) / 3) / above_p))
+        estimates.append(np.min((above_u + np.sqrt(above_u / found[-1]) / 3) / above_p))
     return float(np.clip(np.mean(estimates), 0.005, 0.98))
 
 
-def learn(positive: np.ndarray | Ones, unlabelled: np.ndarray | Ones, most: float = 0.98) -> np.ndarray | None:
+def learn(positive: np.ndarray | Ones, unlabelled: np.ndarray | Ones, most: float = 0.98, count: Count | None = None) -> np.ndarray | None:
     """Weights from feature rows, with an estimated prior of ``most`` at the highest.
 
     None without features or without at least two rows of both kinds.
     """
     if min(len(positive), len(unlabelled)) < 2 or not positive.shape[1]:
         return None
-    return fit(positive, unlabelled, min(most, estimate_prior(positive, unlabelled)))
+    return fit(positive, unlabelled, min(most, estimate_prior(positive, unlabelled, count)))

@@ -30,7 +30,8 @@ def test_classifiers_without_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some text"), (3, "some text")], "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     toxic = toxicity.toxic_scores(docs, toxicity.learn_weights(docs, labels)).collect()
-    good = quality.quality_scores(docs, quality.learn_shape(docs, labels)).collect()
+    shapes = quality.measured(docs)
+    good = quality.quality_scores(shapes, quality.learn_shape(shapes, labels)).collect()
     assert len(toxic) == len(good) == 4 and all(r.score < 0.5 for r in toxic)
 
 
