@@ -17,8 +17,8 @@ from monokey.llm.texts import ALNUM, AT_ONCE, stored
 
 #: Words of a window.
 WINDOW = 13
-#: Benchmark text searched for at once; a larger benchmark takes several passes.
-PASS_BYTES = 64_000_000
+#: Benchmark text searched for at once; a larger benchmark takes several passes.  Its tables take about 170 times as much memory in each task.
+PASS_BYTES = 6_000_000
 
 
 def words_of(text: bytes | None) -> list[bytes]:
