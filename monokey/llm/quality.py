@@ -41,7 +41,7 @@ def shape(text: bytes | None) -> list[float]:
 
 def steps(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """For each measure whether it exceeds each of its cuts, as one row a text."""
-    return (values[:, :, None] > cuts[None]).reshape(len(values), -1).astype(np.float32)
+    return (values[:, :, None] > cuts[None]).reshape(len(values), cuts.size).astype(np.float32)
 
 
 def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

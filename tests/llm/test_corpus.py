@@ -33,6 +33,8 @@ def test_classifiers_without_labels(spark):
     shapes = quality.measured(docs)
     good = quality.quality_scores(shapes, quality.learn_shape(shapes, labels)).collect()
     assert len(toxic) == len(good) == 4 and all(r.score < 0.5 for r in toxic)
+    nothing = quality.measured(docs.limit(0))
+    assert quality.quality_scores(nothing, quality.learn_shape(nothing, labels)).count() == 0
 
 
 def test_copies_of_a_toxic_text_hide_no_words(spark):
