@@ -19,13 +19,18 @@ from monokey.operators.store import FolderStore, list_names, path_exists
 from monokey.plans.keyjobs import count_in_buckets
 
 
-def feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1) -> DataFrame:
     """Stream a folder of Parquet feed files in arrival order, a few files per batch.
 
+    With ``files_per_batch=None`` a batch takes all files that have arrived.
+
     Files may sit in partition folders (``arrival=<label>``); the schema then
     includes the partition column.
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def event_time(col: str) -> F.Column:
